@@ -30,16 +30,16 @@ rb AS (
        cards_active, cards_active_month, utm_campaign, utm_content, utm_medium
 FROM j
 ),
-r AS (
+m AS (
   SELECT *, CAST(date_trunc('month', created_at) AS DATE) AS month FROM rb
 ),
 a AS (
   SELECT channel, month, count(DISTINCT billing_id) AS billing_codes, count(DISTINCT tax_id) AS companies
-  FROM r GROUP BY ALL
+  FROM m GROUP BY ALL
 ),
 b AS (
   SELECT channel, month, sum(largest) AS active_cards
-  FROM (SELECT channel, month, billing_id, max(cards_active) AS largest FROM r GROUP BY ALL)
+  FROM (SELECT channel, month, billing_id, max(cards_active) AS largest FROM m GROUP BY ALL)
   GROUP BY ALL
 )
 SELECT a.channel, a.month, a.billing_codes, a.companies, CAST(b.active_cards AS BIGINT) AS active_cards
