@@ -126,14 +126,16 @@ def active_cards_by_contract_month(
 def approx_active_cards_by_contract_month(
     card_authorizations: DataFrame,
     rules: CardLedgerRules = CardLedgerRules(),
-    relative_sd: float = 0.01,
+    relative_sd: float = 0.02,
 ) -> DataFrame:
     """Estimated distinct purchasing cards per contract and month (HyperLogLog++).
 
     Sketches merge on the map side, so the largest contracts never need their
-    card sets in one place.  With a relative standard deviation of 1 % the
-    estimate stays within 10 % of the exact count by a wide margin, and small
-    groups are counted exactly by the sketch's sparse mode.
+    card sets in one place, and each group's buffer has a fixed size (4096
+    registers, about 3 KB, at the default 2 % relative standard deviation)
+    however many cards it holds.  A 10 % error bound is then five standard
+    deviations away; small groups fall in the sketch's linear-counting range,
+    which is close to exact.  Repeated rows never change a sketch.
     """
     return (
         purchases(card_authorizations, rules)
