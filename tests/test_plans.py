@@ -8,10 +8,11 @@ import io
 
 import pytest
 
-from fleetgrowth.plans import batch
+from fleetgrowth.plans import batch, steps
 from fleetgrowth.plans.reference import reference_sql
 
-REPORTS = sorted(name for name in reference_sql() if hasattr(batch, name))
+JOBS = {name: getattr(module, name) for module in (batch, steps) for name in reference_sql() if hasattr(module, name)}
+REPORTS = sorted(JOBS)
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
@@ -24,7 +25,7 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_plan_has_no_python_or_pair_joins(spark, sf_tiny, name):
-    text = plan_text(getattr(batch, name)(spark, sf_tiny))
+    text = plan_text(JOBS[name](spark, sf_tiny))
     for node in FORBIDDEN:
         assert node not in text, f"{name} plans {node}"
 

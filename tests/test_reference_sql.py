@@ -13,10 +13,11 @@ import duckdb
 import pytest
 
 from conftest import data_root, sorted_rows
-from fleetgrowth.plans import batch
+from fleetgrowth.plans import batch, steps
 from fleetgrowth.plans.reference import reference_sql
 
-REPORTS = sorted(name for name in reference_sql() if hasattr(batch, name))
+JOBS = {name: getattr(module, name) for module in (batch, steps) for name in reference_sql() if hasattr(module, name)}
+REPORTS = sorted(JOBS)
 
 
 def _duckdb(folder: str):
@@ -36,7 +37,7 @@ def _check(spark, engines, folder: str, name: str):
     con = engines.get(folder)
     if con is None:
         con = engines[folder] = _duckdb(folder)
-    df = getattr(batch, name)(spark, folder)
+    df = JOBS[name](spark, folder)
     got = sorted_rows(df.collect())
     res = con.execute(reference_sql()[name])
     want = sorted_rows(res.fetchall())
