@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from fleetgrowth.config import STANDARD_RUN as RUN
 from fleetgrowth.functions.dates import month_start, month_text, timestamp_text
 from fleetgrowth.functions.tax_ids import digits_only, padded_tax_id, strip_punctuation
-from fleetgrowth.operators.ledger import fee_rate_literal, net_authorizations, paid_topups
+from fleetgrowth.operators import ledger
 from fleetgrowth.operators.nested import card_owners
 from fleetgrowth.plans.crm import register_for
 from fleetgrowth.plans.usage import kept_fuel
@@ -60,7 +60,7 @@ def project_chained(spark: SparkSession, root: str) -> DataFrame:
     totals = a.groupBy("contract_no", F.year("authorized_at").alias("year"), F.month("authorized_at").alias("month"))
     return (
         totals.agg(F.sum(F.when(purchase, F.col("amount")).otherwise(F.lit(0))).alias("purchases"))
-        .withColumn("network_fee", F.col("purchases") * fee_rate_literal(RUN.cards))
+        .withColumn("network_fee", F.col("purchases") * ledger.fee_rate_literal(RUN.cards))
         .withColumn("purchases_after_fee", F.col("purchases") - F.col("network_fee"))
     )
 
@@ -208,8 +208,8 @@ def join_full_outer(spark: SparkSession, root: str) -> DataFrame:
     A NULL contract never matches; its rows stay apart.
     """
     t = TableSet(spark, root)
-    a = net_authorizations(t.card_authorizations, RUN.cards).alias("a")
-    p = paid_topups(t.topup_invoices).alias("p")
+    a = ledger.net_authorizations(t.card_authorizations, RUN.cards).alias("a")
+    p = ledger.paid_topups(t.topup_invoices).alias("p")
     same = (
         (F.col("a.contract_no") == F.col("p.contract_no"))
         & (F.col("a.year") == F.col("p.year"))
@@ -482,7 +482,7 @@ def math_arithmetic(spark: SparkSession, root: str) -> DataFrame:
     return t.select(
         "invoice_id",
         (F.col("amount") - F.coalesce("commission", F.lit(0)) - F.coalesce("fees", F.lit(0))).alias("net_amount"),
-        (F.col("amount") * fee_rate_literal(RUN.cards)).alias("fee_at_rate"),
+        (F.col("amount") * ledger.fee_rate_literal(RUN.cards)).alias("fee_at_rate"),
         (F.col("amount") / F.lit(2)).alias("half_amount"),
     )
 

@@ -11,7 +11,12 @@ import pytest
 from fleetgrowth.plans import batch, steps
 from fleetgrowth.plans.reference import reference_sql
 
-JOBS = {name: getattr(module, name) for module in (batch, steps) for name in reference_sql() if hasattr(module, name)}
+JOBS = {
+    name: getattr(module, name)
+    for module in (batch, steps)
+    for name in reference_sql()
+    if getattr(getattr(module, name, None), "__module__", None) == module.__name__
+}
 REPORTS = sorted(JOBS)
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
