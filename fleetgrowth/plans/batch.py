@@ -125,6 +125,10 @@ def referral_volume_monthly(spark: SparkSession, root: str) -> DataFrame:
     return usage.referral_volume_monthly(t.fuel_volume, t.registrations, t.billing_codes, RUN.referral, RUN.usage)
 
 
+def registration_activity_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return usage.registration_activity_monthly(TableSet(spark, root).registrations)
+
+
 def tax_id_list_enrichment(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     return usage.tax_id_list_enrichment(t.tax_id_list, t.fleet_customers, t.registrations, t.company_register)
@@ -199,6 +203,11 @@ def referral_card_revenue(spark: SparkSession, root: str) -> DataFrame:
     return cards.referral_card_revenue(_ledger(t), t.card_contracts, t.billing_codes, RUN.channels)
 
 
+def card_revenue_by_size_class(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return cards.card_revenue_by_size_class(_ledger(t), t.card_contracts, t.billing_codes, t.company_register, RUN.sizes)
+
+
 def active_cards_by_contract_month(spark: SparkSession, root: str) -> DataFrame:
     return cards.active_cards_by_contract_month(TableSet(spark, root).card_authorizations, RUN.cards)
 
@@ -275,6 +284,10 @@ def classify_messages(spark: SparkSession, root: str) -> DataFrame:
     return messaging.classify_messages(TableSet(spark, root).message_sends, RUN.messages)
 
 
+def service_funnel_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return messaging.service_funnel_monthly(TableSet(spark, root).message_sends, RUN.messages)
+
+
 def campaign_funnel_by_label(spark: SparkSession, root: str) -> DataFrame:
     return messaging.campaign_funnel_by_label(TableSet(spark, root).message_sends, RUN.messages)
 

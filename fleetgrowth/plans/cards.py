@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetgrowth.config import CardLedgerRules, ChannelRules
+from fleetgrowth.config import CardLedgerRules, ChannelRules, CompanySizeRules
 from fleetgrowth.functions.dates import month_start
-from fleetgrowth.functions.rules import acquisition_channel
+from fleetgrowth.functions.rules import acquisition_channel, final_size, sole_trader_flag
 from fleetgrowth.operators.latest import latest_per_key
 from fleetgrowth.operators.ledger import (
     cobrand_commissions,
@@ -105,6 +105,62 @@ def referral_card_revenue(
     )
 
 
+def contract_size_classes(
+    billing_codes: DataFrame,
+    card_contracts: DataFrame,
+    company_register: DataFrame,
+    sizes: CompanySizeRules = CompanySizeRules(),
+) -> DataFrame:
+    """The size class of each existing contract's company.
+
+    The company is the account of the contract's newest billing code; its
+    register row is the latest update for that tax id (the smallest size code
+    breaks ties).  Micro companies split into sole traders and small firms by
+    the account name, as in the contract profile.  No account or no register
+    row gives a NULL class.
+    """
+    codes = billing_codes.join(card_contracts.select("contract_no"), "contract_no", "left_semi")
+    newest = latest_per_key(
+        codes,
+        ["contract_no"],
+        [F.col("created_at").desc(), F.col("billing_id").desc(), F.col("modified_at").desc()],
+    ).select("contract_no", F.col("account.tax_id").alias("_tax_id"), F.col("account.legal_name").alias("_name"))
+    wanted = newest.select(F.col("_tax_id").alias("tax_id")).where(F.col("tax_id").isNotNull()).distinct()
+    register = latest_per_key(
+        company_register.where(F.col("tax_id").isNotNull()).join(wanted, "tax_id", "left_semi"),
+        ["tax_id"],
+        [F.col("updated_at").desc(), F.col("size_code").asc_nulls_last()],
+    ).select(F.col("tax_id").alias("_register_tax_id"), "size_code")
+    joined = newest.join(register, newest["_tax_id"] == register["_register_tax_id"], "left")
+    flag = sole_trader_flag(F.col("size_code"), F.col("_name"), sizes)
+    return joined.select("contract_no", final_size(F.col("size_code"), flag, sizes).alias("size_class"))
+
+
+def card_revenue_by_size_class(
+    ledger: DataFrame,
+    card_contracts: DataFrame,
+    billing_codes: DataFrame,
+    company_register: DataFrame,
+    sizes: CompanySizeRules = CompanySizeRules(),
+) -> DataFrame:
+    """Monthly card revenue of existing contracts per size class of the contract's company.
+
+    The ledger is already one row per contract and month, and the class is
+    one row per contract, so the join multiplies nothing and the register is
+    only read for the tax ids the newest billing codes carry.
+    """
+    existing = ledger.join(card_contracts.select("contract_no"), "contract_no", "left_semi")
+    classes = contract_size_classes(billing_codes, card_contracts, company_register, sizes)
+    with_class = existing.join(classes, "contract_no", "left")
+    return with_class.groupBy("size_class", "year", "month").agg(
+        F.countDistinct("contract_no").alias("contracts"),
+        F.sum("authorized").alias("authorized"),
+        F.sum("topup").alias("topup"),
+        F.sum("client_revenue").cast(T.DecimalType(38, 2)).alias("client_revenue"),
+        F.sum("network_revenue").alias("network_revenue"),
+    )
+
+
 def purchases(card_authorizations: DataFrame, rules: CardLedgerRules = CardLedgerRules()) -> DataFrame:
     """Purchase authorisations of known contracts, with their month as a date."""
     return card_authorizations.where(

@@ -144,6 +144,37 @@ def campaign_funnel_by_label(message_sends: DataFrame, rules: MessageRules = Mes
     )
 
 
+def service_funnel_monthly(message_sends: DataFrame, rules: MessageRules = MessageRules()) -> DataFrame:
+    """Monthly funnel totals per send service across all communications.
+
+    Reduced per communication first (which also counts communications
+    without a distinct aggregate), then per service and month of the
+    communication's start.
+    """
+    per_comm = funnel_counts(message_sends, FUNNEL_KEYS, rules)
+    monthly = per_comm.groupBy("service", month_start("started_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("communications"),
+        F.coalesce(F.sum("message_total"), F.lit(0)).cast(T.LongType()).alias("messages"),
+        F.sum("delivered").cast(T.LongType()).alias("delivered"),
+        F.coalesce(F.sum("open_total"), F.lit(0)).cast(T.LongType()).alias("opens"),
+        F.coalesce(F.sum("click_total"), F.lit(0)).cast(T.LongType()).alias("clicks"),
+        F.sum("views").cast(T.LongType()).alias("views"),
+    )
+    return monthly.select(
+        "service",
+        "month",
+        "communications",
+        "messages",
+        "delivered",
+        "opens",
+        "clicks",
+        "views",
+        rate(F.col("delivered"), F.col("messages")).alias("delivery_rate"),
+        rate(F.col("opens"), F.col("delivered")).alias("open_rate"),
+        rate(F.col("clicks"), F.col("opens")).alias("click_rate"),
+    )
+
+
 def parse_call_durations(calls: DataFrame) -> DataFrame:
     """Each call's duration text and its value in seconds."""
     return calls.select("call_id", "duration", duration_seconds("duration").alias("duration_seconds"))

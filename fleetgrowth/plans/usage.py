@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetgrowth.config import ReferralRules, UsageRules
-from fleetgrowth.functions.dates import month_text, trailing_start
+from fleetgrowth.functions.dates import month_start, month_text, trailing_start
 from fleetgrowth.functions.tax_ids import padded_tax_id
 from fleetgrowth.operators.customers import cleaned_list, listed_customers
 from fleetgrowth.operators.latest import current_registrations, register_latest_per_tax_id
@@ -399,6 +399,20 @@ def referral_volume_monthly(
     )
 
 
+def registration_activity_monthly(registrations: DataFrame) -> DataFrame:
+    """Current registrations per month of their last transaction and status, to follow churn.
+
+    Only each registration's newest version counts.  ``customers`` is the
+    number of distinct customers behind them.  Registrations that never
+    transacted form the group with a NULL month.
+    """
+    current = current_registrations(registrations)
+    return current.groupBy(month_start("last_transaction_date").alias("month"), "status").agg(
+        F.count(F.lit(1)).alias("registrations"),
+        F.countDistinct("customer_sk").alias("customers"),
+    )
+
+
 def fuel_volume_quality(fuel_volume: DataFrame, registrations: DataFrame) -> DataFrame:
     """Per reference month, counts of volume rows that break what the usage reports assume.
 
