@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from fleetgrowth.plans import batch
+from fleetgrowth.plans import batch, cards
+from fleetgrowth.sources.tables import TableSet
 
 
 def test_estimate_covers_the_same_groups_within_the_bound(spark, sf_small):
@@ -23,9 +24,6 @@ def test_estimate_covers_the_same_groups_within_the_bound(spark, sf_small):
 
 
 def test_repeated_rows_do_not_raise_the_estimate(spark, sf_small):
-    from fleetgrowth.plans import cards
-    from fleetgrowth.sources.tables import TableSet
-
     auths = TableSet(spark, sf_small).card_authorizations
     once = cards.approx_active_cards_by_contract_month(auths)
     twice = cards.approx_active_cards_by_contract_month(auths.unionByName(auths))
