@@ -2,9 +2,12 @@
 
 The reports read the monthly usage facts of billing registrations, follow a
 hand-typed list of customers or the referral cohort, and report per month.
-Filters on dates are typed literals so they reach the Parquet scan; joins
-to a small selection of registrations are left to adaptive execution, which
-broadcasts that side only when its measured size is under the broadcast
+Filters on dates are typed literals so they reach the Parquet scan.  The
+registrations of a hand-typed list are computed once into the shared
+checkpoint folder and counted; within a row bound they are broadcast, so the
+facts are joined where they are read, and past it Spark plans a shuffle
+join.  The referral cohort's registrations are left to adaptive execution,
+which broadcasts them only when their measured size is under the broadcast
 threshold.  Where the defined result multiplies rows across a many-to-many
 join, the sides are reduced per join key first and the multiplicities are
 applied arithmetically, which gives the same sums without materialising
@@ -26,6 +29,7 @@ from fleetgrowth.functions.tax_ids import padded_tax_id
 from fleetgrowth.operators.customers import cleaned_list, listed_customers
 from fleetgrowth.operators.latest import current_registrations, register_latest_per_tax_id
 from fleetgrowth.operators.referral import referred_billing_codes
+from fleetgrowth.operators.sizing import checked_broadcast, maybe_broadcast
 
 VOLUME = T.DecimalType(28, 2)
 LITERS_SUM = T.DecimalType(28, 3)
@@ -85,10 +89,15 @@ def _listed_registrations(
     list_column: str,
     dedupe: bool,
     latest_version: bool,
-) -> DataFrame:
+) -> tuple[DataFrame, bool]:
+    """The registrations of listed customers, computed once and broadcast when within the checked bound.
+
+    The fuel, revenue, freight and toll facts are then filtered and joined
+    where they are read, without a shuffle of the fact side.
+    """
     regs = current_registrations(registrations) if latest_version else registrations
     regs = regs.select("customer_sk", "registration_sk", "activation_date", "last_transaction_date", "status")
-    return listed_customers(tax_id_list, customers, list_column, dedupe).join(regs, "customer_sk")
+    return checked_broadcast(listed_customers(tax_id_list, customers, list_column, dedupe).join(regs, "customer_sk"))
 
 
 def customer_fuel_report(
@@ -114,10 +123,10 @@ def customer_fuel_report(
     once; ``latest_version`` uses only each registration's newest version.
     """
     start = trailing_start(as_of, rules.trailing_months)
-    regs = _listed_registrations(tax_id_list, customers, registrations, list_column, dedupe, latest_version)
+    regs, small = _listed_registrations(tax_id_list, customers, registrations, list_column, dedupe, latest_version)
     volume = kept_fuel(fuel_volume, rules).where(F.col("reference_date") >= start)
     volume = volume.select("registration_sk", "reference_date", "product_type", "volume", "liters")
-    reg_keys = regs.select("registration_sk").distinct()
+    reg_keys = maybe_broadcast(regs.select("registration_sk").distinct(), small)
     revenue = (
         fuel_revenue.where(F.col("reference_date") >= start)
         .join(reg_keys, "registration_sk", "left_semi")
@@ -172,10 +181,10 @@ def customer_fuel_matched(
     the over-count is computed without building the cross product.
     """
     start = trailing_start(as_of, rules.trailing_months)
-    regs = _listed_registrations(tax_id_list, customers, registrations, "tax_id", False, False)
+    regs, small = _listed_registrations(tax_id_list, customers, registrations, "tax_id", False, False)
     volume = kept_fuel(fuel_volume, rules).where(F.col("reference_date") >= start)
     volume = volume.select("registration_sk", "reference_date", "product_type", "volume", "liters")
-    reg_keys = regs.select("registration_sk").distinct()
+    reg_keys = maybe_broadcast(regs.select("registration_sk").distinct(), small)
     revenue = (
         fuel_revenue.join(reg_keys, "registration_sk", "left_semi")
         .groupBy("registration_sk", "reference_date")
@@ -277,7 +286,7 @@ def _usage_by_month(
     measures: list[Column],
 ) -> DataFrame:
     start = trailing_start(as_of, months)
-    regs = _listed_registrations(tax_id_list, customers, registrations, list_column, False, False)
+    regs, _ = _listed_registrations(tax_id_list, customers, registrations, list_column, False, False)
     recent = facts.where(F.col(date_column) >= start)
     joined = regs.join(recent, "registration_sk")
     return joined.groupBy(
