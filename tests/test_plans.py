@@ -8,6 +8,7 @@ import io
 
 import pytest
 
+from fleetgrowth.operators.sizing import checked_broadcast
 from fleetgrowth.plans import batch, steps
 from fleetgrowth.plans.reference import reference_sql
 
@@ -57,3 +58,14 @@ def test_card_ledger_filters_reach_the_scan(spark, sf_tiny):
     assert "EqualTo(status_code,2)" in pushed
     assert "EqualTo(issuer_code,20)" in pushed
     assert "GreaterThanOrEqual(transacted_at" in pushed
+
+
+def test_checked_broadcast_marks_only_within_the_bound(spark):
+    side = spark.range(5).withColumnRenamed("id", "k")
+    big = spark.range(100).withColumnRenamed("id", "k")
+    marked, small = checked_broadcast(side, max_rows=5)
+    assert small
+    assert "BroadcastHashJoin" in plan_text(big.join(marked, "k"))
+    kept, small = checked_broadcast(side, max_rows=4)
+    assert not small
+    assert sorted(r.k for r in kept.collect()) == [0, 1, 2, 3, 4]
