@@ -125,6 +125,10 @@ def referral_volume_monthly(spark: SparkSession, root: str) -> DataFrame:
     return usage.referral_volume_monthly(t.fuel_volume, t.registrations, t.billing_codes, RUN.referral, RUN.usage)
 
 
+def fuel_volume_late_loads(spark: SparkSession, root: str) -> DataFrame:
+    return usage.fuel_volume_late_loads(TableSet(spark, root).fuel_volume)
+
+
 def registration_activity_monthly(spark: SparkSession, root: str) -> DataFrame:
     return usage.registration_activity_monthly(TableSet(spark, root).registrations)
 

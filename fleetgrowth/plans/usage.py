@@ -422,6 +422,34 @@ def registration_activity_monthly(registrations: DataFrame) -> DataFrame:
     )
 
 
+def late_load_cutoff(reference_date: Column) -> Column:
+    """The load time from which a row of a reference month counts as late: the start of the second
+    month after it, when the following month's reports have closed."""
+    return F.add_months(F.trunc(reference_date, "month"), 2).cast(T.TimestampNTZType())
+
+
+def fuel_volume_late_loads(fuel_volume: DataFrame) -> DataFrame:
+    """Per reference month, how much volume arrived late, so reports can show how far a closed
+    month may still move.
+
+    Every row counts as stored.  ``late_share`` is late volume over all volume
+    (NULL when the month's volume is zero or unknown); ``latest_load`` is the
+    month's newest load time.
+    """
+    late = F.col("loaded_at") >= late_load_cutoff(F.col("reference_date"))
+    monthly = fuel_volume.groupBy("reference_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("volume").alias("volume"),
+        F.count_if(late).alias("late_rows"),
+        F.coalesce(F.sum(F.when(late, F.col("volume"))), F.lit(0)).alias("late_volume"),
+        F.max("loaded_at").alias("latest_load"),
+    )
+    share = F.try_divide(F.col("late_volume").cast(T.DoubleType()), F.col("volume").cast(T.DoubleType()))
+    return monthly.select(
+        "reference_date", "rows", "volume", "late_rows", "late_volume", share.alias("late_share"), "latest_load"
+    )
+
+
 def fuel_volume_quality(fuel_volume: DataFrame, registrations: DataFrame) -> DataFrame:
     """Per reference month, counts of volume rows that break what the usage reports assume.
 
@@ -438,7 +466,7 @@ def fuel_volume_quality(fuel_volume: DataFrame, registrations: DataFrame) -> Dat
     def rows_where(cond: Column) -> Column:
         return F.sum(F.when(cond, n).otherwise(F.lit(0))).cast(T.LongType())
 
-    late_from = F.add_months(F.trunc(F.col("reference_date"), "month"), 2).cast(T.TimestampNTZType())
+    late_from = late_load_cutoff(F.col("reference_date"))
     return flagged.groupBy("reference_date").agg(
         F.sum(n).cast(T.LongType()).alias("rows"),
         F.sum(n - 1).cast(T.LongType()).alias("repeated_rows"),
