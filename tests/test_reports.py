@@ -256,3 +256,13 @@ def test_latest_per_key_one_row_per_key_under_any_partitioning(spark, rows, part
         if k not in want or (ts, i) > want[k]:
             want[k] = (ts, i)
     assert got == want
+
+
+def test_registration_lookup_matches_exact_64_bit_keys(spark):
+    near = 4_000_000_000_000_000_001
+    # The two keys differ by 1 but are the same number as doubles.
+    assert float(near) == float(near + 1)
+    september = dt.date(2023, 9, 1)
+    rows = [_volume(near, september, "Diesel S10", volume=1), _volume(near + 1, september, "Diesel S10", volume=2)]
+    out = usage.rows_for_registrations(table(spark, "fuel_volume", rows), [near + 1]).collect()
+    assert [(r.registration_sk, r.volume) for r in out] == [(near + 1, D(2))]
