@@ -25,7 +25,9 @@ from fleetgrowth.functions.rules import (
     sole_trader_flag,
 )
 from fleetgrowth.functions.tax_ids import digits_only, padded_tax_id, strip_punctuation
+from fleetgrowth.operators.customers import tax_id_list_cleanup
 from fleetgrowth.plans.messaging import rate
+from fleetgrowth.sources.uploads import read_tax_id_upload
 
 
 def _one_column(spark, values, dtype=T.StringType()):
@@ -176,3 +178,16 @@ def test_trailing_start_literal(spark):
         trailing_start(dt.date(2024, 1, 1), 1).alias("c"),
     ).first()
     assert (row.a, row.b, row.c) == (dt.date(2023, 9, 1), dt.date(2023, 11, 1), dt.date(2024, 1, 1))
+
+
+def test_uploaded_list_keeps_leading_zeros_and_padded_header(spark, tmp_path):
+    # A made-up upload: the header has spaces around the name, ids keep leading zeros.
+    upload = tmp_path / "list.csv"
+    upload.write_text(' CNPJ ,listed_by\n00012345000190,ana\n 00.012.345/0001-90 ,bia\n,caio\n', encoding="utf-8")
+    listed = read_tax_id_upload(spark, str(upload))
+    rows = [tuple(r) for r in tax_id_list_cleanup(listed).collect()]
+    assert rows == [
+        ("00012345000190", "00012345000190", "00012345000190", 14),
+        (" 00.012.345/0001-90 ", "00012345000190", "00012345000190", 14),
+        (None, None, None, None),
+    ]
