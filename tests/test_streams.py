@@ -136,3 +136,28 @@ def test_volume_load_is_idempotent_and_merges_late_months(spark):
     ingest.ingest_fuel_volume(spark, late, table)
     total = ingest.read_fuel_volume(spark, table).agg(F.sum("volume"), F.count(F.lit(1))).first()
     assert (total[0], total[1]) == (Decimal("13.00"), 2)
+
+
+def test_current_billing_codes_upsert_is_idempotent_and_newer_wins(spark):
+    _, table, _ = _folders()
+    names = schemas.BILLING_CODES.fieldNames()
+
+    def extract(rows):
+        full = [tuple(r.get(n) for n in names) for r in rows]
+        return spark.createDataFrame(full, schemas.BILLING_CODES)
+
+    old = {"billing_id": "b1", "billing_code": "1", "status": "Active", "modified_at": dt.datetime(2024, 1, 1)}
+    other = {"billing_id": "b2", "billing_code": "2", "status": "Active", "modified_at": dt.datetime(2024, 1, 1)}
+    newer = {**old, "status": "Cancelled", "modified_at": dt.datetime(2024, 3, 1)}
+    stale = {**old, "status": "Blocked", "modified_at": dt.datetime(2023, 12, 1)}
+
+    def current():
+        return sorted((r.billing_id, r.status) for r in ingest.read_current_billing_codes(spark, table).collect())
+
+    ingest.merge_current_billing_codes(spark, extract([old, other, old]), table)
+    first = current()
+    assert first == [("b1", "Active"), ("b2", "Active")]
+    ingest.merge_current_billing_codes(spark, extract([old, other]), table)
+    assert current() == first
+    ingest.merge_current_billing_codes(spark, extract([newer, stale]), table)
+    assert current() == [("b1", "Cancelled"), ("b2", "Active")]
