@@ -143,7 +143,7 @@ def fuel_volume_quality(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     counts = usage.fuel_volume_quality(t.fuel_volume, t.registrations)
     out = os.path.join(new_run_folder(spark, "fuel_volume_quality"), "table")
-    replace_partitions(counts, out, ["reference_date"])
+    replace_partitions(counts, out, ["reference_date"], one_task_per_partition=True)
     return read_table(spark, out, _schema_of(counts))
 
 
@@ -181,7 +181,7 @@ def merge_card_ledgers(spark: SparkSession, root: str) -> DataFrame:
     """Write the ledger partitioned by year and month and return it."""
     ledger = _ledger(TableSet(spark, root))
     out = os.path.join(new_run_folder(spark, "card_ledger"), "table")
-    replace_partitions(ledger, out, ["year", "month"])
+    replace_partitions(ledger, out, ["year", "month"], one_task_per_partition=True)
     return read_table(spark, out, ledger_ops.LEDGER_SCHEMA)
 
 
@@ -194,7 +194,7 @@ def card_revenue_report(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     report = cards.card_revenue_report(_ledger(t), t.card_contracts, t.billing_codes)
     out = os.path.join(new_run_folder(spark, "card_revenue_report"), "table")
-    replace_partitions(report, out, ["year", "month"])
+    replace_partitions(report, out, ["year", "month"], one_task_per_partition=True)
     return read_table(spark, out, _schema_of(report))
 
 

@@ -25,8 +25,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Write ``df`` into the table at ``path``, replacing only the partitions it holds."""
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], *, one_task_per_partition: bool = False
+) -> None:
+    """Write ``df`` into the table at ``path``, replacing only the partitions it holds.
+
+    By default every task writes its own file into each partition its rows fall
+    in.  ``one_task_per_partition`` first hash-partitions the rows by the
+    partition columns, so each table partition is written as one file by one
+    task; use it only for aggregated outputs whose largest partition fits a
+    task, such as a ledger of one row per contract and month.
+    """
+    if one_task_per_partition:
+        df = df.repartition(*[F.col(c) for c in partition_by])
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
