@@ -33,3 +33,46 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder below the checkpoint root that no earlier run has used."""
     return os.path.join(checkpoint_root(spark), "fleetgrowth", job, uuid.uuid4().hex)
+
+
+# Target bytes per scan split and per shuffle partition: large enough to keep
+# task overhead low, small enough to sort and aggregate within executor memory.
+PARTITION_BYTES = 256 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 200_000
+
+
+def snapshot_bytes(spark: SparkSession, root: str) -> int:
+    """Total size of the files below ``root``, from the file system's listing (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Session settings sized for reading ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffles start with one partition per ``partition_bytes`` of input (at
+    least two per core, at most ``MAX_SHUFFLE_PARTITIONS``); adaptive execution
+    then merges small partitions to the same advisory size and splits skewed
+    ones, so a key holding a large share of a join's rows is spread over
+    several tasks.
+    """
+    by_size = -(-input_bytes // partition_bytes)
+    partitions = min(max(2 * cores, by_size), MAX_SHUFFLE_PARTITIONS)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, root: str, cores: int | None = None) -> dict[str, str]:
+    """Size the session for the snapshot below ``root`` and return the settings applied."""
+    settings = scale_settings(snapshot_bytes(spark, root), cores or spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings

@@ -11,6 +11,7 @@ import pytest
 from fleetgrowth.operators.sizing import checked_broadcast
 from fleetgrowth.plans import batch, steps
 from fleetgrowth.plans.reference import reference_sql
+from fleetgrowth.session import scale_settings, snapshot_bytes
 
 JOBS = {
     name: getattr(module, name)
@@ -69,3 +70,17 @@ def test_checked_broadcast_marks_only_within_the_bound(spark):
     kept, small = checked_broadcast(side, max_rows=4)
     assert not small
     assert sorted(r.k for r in kept.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_scale_settings_follow_input_size():
+    small = scale_settings(48 * 1024 * 1024, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    large = scale_settings(100 * 1024**4, cores=8000)
+    assert large["spark.sql.shuffle.partitions"] == "200000"
+    mid = scale_settings(1024**4, cores=800)
+    assert mid["spark.sql.shuffle.partitions"] == "4096"
+    assert mid["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_snapshot_size_is_listed_not_read(spark, sf_tiny):
+    assert snapshot_bytes(spark, sf_tiny) > 0
