@@ -2,10 +2,9 @@
 
 A join side derived from a hand-typed list is small in practice, but Spark
 only learns its size at run time, after the large side of the join may
-already have been shuffled.  ``checked_broadcast`` computes such a side once
-into the shared checkpoint folder, counts it there, and marks it for
-broadcast only when the count is within a bound; past the bound the side is
-returned unmarked and Spark plans a shuffle join.
+already have been shuffled.  ``checked_broadcast`` counts such a side first
+and marks it for broadcast only when the count is within a bound; past the
+bound the side is returned unmarked and Spark plans a shuffle join.
 """
 
 from __future__ import annotations
@@ -20,16 +19,22 @@ from fleetgrowth.session import checkpoint_root
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """``df`` checkpointed below ``spark.checkpoint.dir``, broadcast-marked when it has at most ``max_rows`` rows.
+def checked_broadcast(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, *, materialize: bool = False
+) -> tuple[DataFrame, bool]:
+    """``df`` marked for broadcast when a distributed count finds at most ``max_rows`` rows.
 
-    Returns the side and whether it was marked.  The checkpoint also cuts the
-    side's lineage, so a lost executor recomputes nothing upstream of it.
+    Returns the side and whether it was marked.  By default the side is
+    computed twice, once for the count and once in the query, which is cheap
+    when it comes from dimension tables.  With ``materialize`` it is first
+    checkpointed below ``spark.checkpoint.dir`` and both uses read the
+    checkpoint, which also cuts its lineage; that suits a costly side.
     """
-    checkpoint_root(df.sparkSession)
-    kept = df.checkpoint(eager=True)
-    small = kept.limit(max_rows + 1).count() <= max_rows
-    return (F.broadcast(kept) if small else kept), small
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    small = df.count() <= max_rows
+    return (F.broadcast(df) if small else df), small
 
 
 def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:

@@ -3,10 +3,9 @@
 The reports read the monthly usage facts of billing registrations, follow a
 hand-typed list of customers or the referral cohort, and report per month.
 Filters on dates are typed literals so they reach the Parquet scan.  The
-registrations of a hand-typed list are computed once into the shared
-checkpoint folder and counted; within a row bound they are broadcast, so the
-facts are joined where they are read, and past it Spark plans a shuffle
-join.  The referral cohort's registrations are left to adaptive execution,
+registrations of a hand-typed list are counted first; within a row bound
+they are broadcast, so the facts are joined where they are read, and past
+it Spark plans a shuffle join.  The referral cohort's registrations are left to adaptive execution,
 which broadcasts them only when their measured size is under the broadcast
 threshold.  Where the defined result multiplies rows across a many-to-many
 join, the sides are reduced per join key first and the multiplicities are
@@ -90,7 +89,7 @@ def _listed_registrations(
     dedupe: bool,
     latest_version: bool,
 ) -> tuple[DataFrame, bool]:
-    """The registrations of listed customers, computed once and broadcast when within the checked bound.
+    """The registrations of listed customers, counted and broadcast when within the checked bound.
 
     The fuel, revenue, freight and toll facts are then filtered and joined
     where they are read, without a shuffle of the fact side.
