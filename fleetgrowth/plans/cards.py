@@ -17,6 +17,7 @@ from fleetgrowth.operators.ledger import (
     net_authorizations,
     paid_topups,
 )
+from fleetgrowth.plans.crm import register_for
 
 
 def card_ledger(
@@ -125,9 +126,8 @@ def contract_size_classes(
         ["contract_no"],
         [F.col("created_at").desc(), F.col("billing_id").desc(), F.col("modified_at").desc()],
     ).select("contract_no", F.col("account.tax_id").alias("_tax_id"), F.col("account.legal_name").alias("_name"))
-    wanted = newest.select(F.col("_tax_id").alias("tax_id")).where(F.col("tax_id").isNotNull()).distinct()
     register = latest_per_key(
-        company_register.where(F.col("tax_id").isNotNull()).join(wanted, "tax_id", "left_semi"),
+        register_for(newest, company_register, "_tax_id"),
         ["tax_id"],
         [F.col("updated_at").desc(), F.col("size_code").asc_nulls_last()],
     ).select(F.col("tax_id").alias("_register_tax_id"), "size_code")

@@ -1,10 +1,10 @@
 """CRM reports: referral attribution, company register data and contract profiles.
 
 The company register is a national table and by far the largest lookup, so
-it is never broadcast blindly: it is first reduced to the tax ids a report
-actually needs (a semi join that adaptive execution can run as a broadcast
-of the small key side), and register rows with no tax id are dropped before
-any join so they cannot pile up on one NULL key.
+it is never broadcast: it is first reduced to the tax ids a report actually
+needs by a semi join whose key side is counted and broadcast within a checked
+bound, so the register is filtered where it is read, and register rows with
+no tax id are dropped before any join so they cannot pile up on one NULL key.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from fleetgrowth.functions.rules import (
 )
 from fleetgrowth.functions.tax_ids import digits_only, strip_punctuation
 from fleetgrowth.operators.latest import latest_per_key
+from fleetgrowth.operators.sizing import checked_broadcast
 from fleetgrowth.operators.referral import (
     referred_billing_codes,
     referred_billing_rows,
@@ -40,8 +41,14 @@ from fleetgrowth.operators.referral import (
 
 
 def register_for(keys: DataFrame, company_register: DataFrame, key: str = "tax_id") -> DataFrame:
-    """Register rows whose tax id is one of the distinct, non-NULL ``keys[key]`` values."""
+    """Register rows whose tax id is one of the distinct, non-NULL ``keys[key]`` values.
+
+    The wanted ids are counted first and, within the checked bound, broadcast,
+    so the register is filtered where it is read instead of being shuffled
+    whole; past the bound the semi join shuffles both sides.
+    """
     wanted = keys.select(F.col(key).alias("tax_id")).where(F.col("tax_id").isNotNull()).distinct()
+    wanted, _ = checked_broadcast(wanted)
     return company_register.where(F.col("tax_id").isNotNull()).join(wanted, "tax_id", "left_semi")
 
 
