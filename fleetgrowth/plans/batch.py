@@ -129,6 +129,13 @@ def fuel_volume_late_loads(spark: SparkSession, root: str) -> DataFrame:
     return usage.fuel_volume_late_loads(TableSet(spark, root).fuel_volume)
 
 
+def referral_volume_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return usage.referral_volume_by_channel(
+        t.fuel_volume, t.registrations, t.billing_codes, RUN.referral, RUN.usage, RUN.channels
+    )
+
+
 def registration_activity_monthly(spark: SparkSession, root: str) -> DataFrame:
     return usage.registration_activity_monthly(TableSet(spark, root).registrations)
 

@@ -22,12 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetgrowth.config import ReferralRules, UsageRules
+from fleetgrowth.config import ChannelRules, ReferralRules, UsageRules
 from fleetgrowth.functions.dates import month_start, month_text, trailing_start
 from fleetgrowth.functions.tax_ids import padded_tax_id
 from fleetgrowth.operators.customers import cleaned_list, listed_customers
-from fleetgrowth.operators.latest import current_registrations, register_latest_per_tax_id
-from fleetgrowth.operators.referral import referred_billing_codes
+from fleetgrowth.functions.rules import acquisition_channel
+from fleetgrowth.operators.latest import current_registrations, latest_per_key, register_latest_per_tax_id
+from fleetgrowth.operators.referral import referred_billing_codes, referred_billing_rows
 from fleetgrowth.operators.sizing import checked_broadcast, maybe_broadcast
 
 VOLUME = T.DecimalType(28, 2)
@@ -407,6 +408,54 @@ def referral_volume_monthly(
     )
 
 
+def referred_code_channels(
+    billing_codes: DataFrame, rules: ReferralRules = ReferralRules(), channels: ChannelRules = ChannelRules()
+) -> DataFrame:
+    """Each referred billing code with the acquisition channel of its newest referred extract row."""
+    rows = referred_billing_rows(billing_codes, rules)
+    newest = latest_per_key(
+        rows,
+        ["billing_code"],
+        [F.col("modified_at").desc(), F.col("billing_id").desc(), F.col("created_at").desc()],
+    )
+    return newest.select("billing_code", acquisition_channel("lead_source", "origin_name", channels).alias("channel"))
+
+
+def referral_volume_by_channel(
+    fuel_volume: DataFrame,
+    registrations: DataFrame,
+    billing_codes: DataFrame,
+    rules: ReferralRules = ReferralRules(),
+    usage: UsageRules = UsageRules(),
+    channels: ChannelRules = ChannelRules(),
+) -> DataFrame:
+    """Monthly fuel volume of referred customers per acquisition channel, for the growth dashboard.
+
+    Each current registration whose billing code is referred counts once,
+    under the channel of that code's newest referred extract row, so volume
+    is additive across channels.  Volume is reduced per registration and
+    month before it meets the registrations, so a registration with many
+    rows never multiplies work in the join.
+    """
+    codes = referred_code_channels(billing_codes, rules, channels)
+    regs = current_registrations(registrations).select("registration_sk", "billing_code").join(codes, "billing_code")
+    volume = (
+        kept_fuel(fuel_volume, usage)
+        .where(F.col("reference_date") >= F.lit(rules.since))
+        .groupBy("registration_sk", "reference_date")
+        .agg(F.sum("volume").alias("volume"), F.sum("liters").alias("liters"))
+    )
+    return (
+        volume.join(regs, "registration_sk")
+        .groupBy("channel", "reference_date")
+        .agg(
+            F.countDistinct("billing_code").alias("billing_codes"),
+            F.sum("volume").alias("volume"),
+            F.sum("liters").alias("liters"),
+        )
+    )
+
+
 def registration_activity_monthly(registrations: DataFrame) -> DataFrame:
     """Current registrations per month of their last transaction and status, to follow churn.
 
