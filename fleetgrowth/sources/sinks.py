@@ -85,6 +85,10 @@ def upsert_partitions(
         both = both.unionByName(stored.withColumn("_update", F.lit(0)))
     if keys is None:
         merged = both.drop("_update").distinct()
+    elif not exists and not newest_first:
+        # A first load with no ordering keeps any one row per key; a hash
+        # aggregate drops repeats on the map side without sorting.
+        merged = updates.dropDuplicates(list(keys))
     else:
         order = [*newest_first, F.col("_update").desc()]
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
