@@ -219,6 +219,10 @@ def card_revenue_by_size_class(spark: SparkSession, root: str) -> DataFrame:
     return cards.card_revenue_by_size_class(_ledger(t), t.card_contracts, t.billing_codes, t.company_register, RUN.sizes)
 
 
+def topup_payment_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return cards.topup_payment_monthly(TableSet(spark, root).topup_invoices)
+
+
 def active_cards_by_contract_month(spark: SparkSession, root: str) -> DataFrame:
     return cards.active_cards_by_contract_month(TableSet(spark, root).card_authorizations, RUN.cards)
 

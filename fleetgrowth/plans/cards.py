@@ -161,6 +161,23 @@ def card_revenue_by_size_class(
     )
 
 
+def topup_payment_monthly(topup_invoices: DataFrame) -> DataFrame:
+    """Per issue month: invoices issued, how many and how much got paid, what is still open, and
+    the average whole days from issue to payment of the paid ones.
+
+    One reduction over the invoices, combined on the map side.
+    """
+    paid = F.col("paid_at").isNotNull()
+    days = F.date_diff(F.col("paid_at").cast(T.DateType()), F.col("issued_at").cast(T.DateType()))
+    return topup_invoices.groupBy(month_start("issued_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.count_if(paid).alias("paid_invoices"),
+        F.coalesce(F.sum(F.when(paid, F.col("amount"))), F.lit(0)).alias("paid_amount"),
+        F.coalesce(F.sum(F.when(~paid, F.col("amount"))), F.lit(0)).alias("open_amount"),
+        F.avg(F.when(paid, days)).alias("avg_days_to_pay"),
+    )
+
+
 def purchases(card_authorizations: DataFrame, rules: CardLedgerRules = CardLedgerRules()) -> DataFrame:
     """Purchase authorisations of known contracts, with their month as a date."""
     return card_authorizations.where(

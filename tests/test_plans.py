@@ -84,3 +84,11 @@ def test_scale_settings_follow_input_size():
 
 def test_snapshot_size_is_listed_not_read(spark, sf_tiny):
     assert snapshot_bytes(spark, sf_tiny) > 0
+
+
+def test_checked_broadcast_can_read_a_checkpoint(spark):
+    side = spark.range(3).withColumnRenamed("id", "k")
+    kept, small = checked_broadcast(side, max_rows=3, materialize=True)
+    assert small
+    assert "Scan ExistingRDD" in plan_text(kept)
+    assert sorted(r.k for r in kept.collect()) == [0, 1, 2]
