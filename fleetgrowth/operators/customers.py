@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrowth.functions.tax_ids import digits_only, padded_tax_id, strip_punctuation
+from fleetgrowth.operators.sizing import checked_broadcast
 
 
 def normalize_tax_ids(df: DataFrame, column: str = "tax_id") -> DataFrame:
@@ -69,8 +70,12 @@ def match_customer_list(
     registrations: DataFrame,
     column: str = "tax_id",
 ) -> DataFrame:
-    """Resolve listed ids to customers and then to every version of their registrations."""
-    matched = listed_customers(tax_id_list, customers, column)
+    """Resolve listed ids to customers and then to every version of their registrations.
+
+    The matched customers are counted and, within the checked bound,
+    broadcast, so the registrations are joined where they are read.
+    """
+    matched, _ = checked_broadcast(listed_customers(tax_id_list, customers, column))
     regs = registrations.select("customer_sk", "registration_sk", "version_start", "billing_code")
     return matched.join(regs, "customer_sk").select(
         "raw_tax_id", "tax_id", "customer_sk", "registration_sk", "version_start", "billing_code"

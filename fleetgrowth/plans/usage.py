@@ -97,7 +97,8 @@ def _listed_registrations(
     """
     regs = current_registrations(registrations) if latest_version else registrations
     regs = regs.select("customer_sk", "registration_sk", "activation_date", "last_transaction_date", "status")
-    return checked_broadcast(listed_customers(tax_id_list, customers, list_column, dedupe).join(regs, "customer_sk"))
+    listed, _ = checked_broadcast(listed_customers(tax_id_list, customers, list_column, dedupe))
+    return checked_broadcast(listed.join(regs, "customer_sk"))
 
 
 def customer_fuel_report(
@@ -541,7 +542,7 @@ def tax_id_list_enrichment(
     raw = F.col(list_column)
     listed = tax_id_list.select(raw.alias("raw_tax_id"), padded_tax_id(raw).alias("tax_id"))
     ids = cleaned_list(tax_id_list, list_column, dedupe=True)
-    cust = customers.select("customer_sk", "tax_id").join(ids, "tax_id", "left_semi")
+    cust, _ = checked_broadcast(customers.select("customer_sk", "tax_id").join(ids, "tax_id", "left_semi"))
     cust_counts = cust.groupBy("tax_id").agg(F.count(F.lit(1)).alias("customers"))
     reg_counts = (
         cust.join(registrations.select("customer_sk", "registration_sk"), "customer_sk")
