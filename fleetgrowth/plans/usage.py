@@ -355,8 +355,15 @@ def fuel_revenue_detail(
 
 
 def _referred_registrations(registrations: DataFrame, billing_codes: DataFrame, rules: ReferralRules) -> DataFrame:
-    codes = referred_billing_codes(billing_codes, rules)
-    return registrations.select("registration_sk", "billing_code").join(codes, "billing_code", "left_semi")
+    """Registration versions of referred billing codes.
+
+    The cohort's codes, and then its registrations, are counted and broadcast
+    within the checked bound, so neither the registrations nor the facts are
+    shuffled to meet a small cohort.
+    """
+    codes, _ = checked_broadcast(referred_billing_codes(billing_codes, rules))
+    regs = registrations.select("registration_sk", "billing_code").join(codes, "billing_code", "left_semi")
+    return checked_broadcast(regs)[0]
 
 
 def referral_fuel_volume(
@@ -438,8 +445,9 @@ def referral_volume_by_channel(
     month before it meets the registrations, so a registration with many
     rows never multiplies work in the join.
     """
-    codes = referred_code_channels(billing_codes, rules, channels)
+    codes, _ = checked_broadcast(referred_code_channels(billing_codes, rules, channels))
     regs = current_registrations(registrations).select("registration_sk", "billing_code").join(codes, "billing_code")
+    regs, _ = checked_broadcast(regs)
     volume = (
         kept_fuel(fuel_volume, usage)
         .where(F.col("reference_date") >= F.lit(rules.since))
