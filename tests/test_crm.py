@@ -1,6 +1,6 @@
 """Hand-computed cases for the referred billing-code report, plus whole-table
 properties that hold whatever the data: a pre-aggregated lookup keeps the fact
-rows and totals, and results do not depend on the session's ANSI mode.
+rows and totals, and results depend on neither the session's ANSI mode nor its time zone.
 
 Billing ids, tax ids and names below are made up for the tests.
 """
@@ -106,3 +106,30 @@ def test_results_do_not_depend_on_ansi_mode(spark, sf_small, module, name):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert strict == lenient
+
+
+ZONE_SENSITIVE = [
+    (steps, "date_trunc_month"),
+    (steps, "date_to_text"),
+    (steps, "date_parts"),
+    (steps, "math_floor"),
+    (batch, "net_authorizations"),
+    (batch, "messaging_funnel"),
+    (batch, "fuel_volume_late_loads"),
+    (batch, "topup_payment_monthly"),
+    (batch, "recent_fuel_volume"),
+]
+
+
+@pytest.mark.parametrize("module,name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_session_time_zone(spark, sf_small, module, name):
+    job = getattr(module, name)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted_rows(job(spark, sf_small).collect())
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        local = sorted_rows(job(spark, sf_small).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == local
