@@ -219,6 +219,11 @@ def card_revenue_by_size_class(spark: SparkSession, root: str) -> DataFrame:
     return cards.card_revenue_by_size_class(_ledger(t), t.card_contracts, t.billing_codes, t.company_register, RUN.sizes)
 
 
+def card_utilization(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return cards.card_utilization(t.card_contracts, t.card_authorizations, RUN.cards)
+
+
 def topup_payment_monthly(spark: SparkSession, root: str) -> DataFrame:
     return cards.topup_payment_monthly(TableSet(spark, root).topup_invoices)
 

@@ -10,6 +10,7 @@ from fleetgrowth.config import CardLedgerRules, ChannelRules, CompanySizeRules
 from fleetgrowth.functions.dates import month_start
 from fleetgrowth.functions.rules import acquisition_channel, final_size, sole_trader_flag
 from fleetgrowth.operators.latest import latest_per_key
+from fleetgrowth.operators.nested import contract_cards
 from fleetgrowth.operators.ledger import (
     cobrand_commissions,
     merge_card_ledgers,
@@ -161,6 +162,39 @@ def card_revenue_by_size_class(
     )
 
 
+def card_utilization(
+    card_contracts: DataFrame, card_authorizations: DataFrame, rules: CardLedgerRules = CardLedgerRules()
+) -> DataFrame:
+    """Per card contract: distinct cards it holds, how many are blocked, how many made a purchase on
+    that contract, and the share used.
+
+    Purchases are first reduced to distinct (contract, card) pairs, so a
+    contract holding a large share of the authorisations is combined on the
+    map side, spread by card.  Contracts with an empty list hold no cards and
+    have no share.
+    """
+    held = contract_cards(card_contracts).where(F.col("card_no").isNotNull())
+    per_card = held.groupBy("contract_no", "card_no").agg(F.bool_or(F.coalesce("blocked", F.lit(False))).alias("blocked"))
+    used = purchases(card_authorizations, rules).select("contract_no", "card_no").distinct()
+    flagged = per_card.join(used.withColumn("used", F.lit(True)), ["contract_no", "card_no"], "left")
+    counts = flagged.groupBy("contract_no").agg(
+        F.count(F.lit(1)).alias("cards"),
+        F.count_if(F.col("blocked")).alias("blocked_cards"),
+        F.count_if(F.coalesce(F.col("used"), F.lit(False))).alias("used_cards"),
+    )
+    contracts = card_contracts.select("contract_no")
+    out = contracts.join(counts, "contract_no", "left")
+    cards = F.coalesce(F.col("cards"), F.lit(0))
+    used_cards = F.coalesce(F.col("used_cards"), F.lit(0))
+    return out.select(
+        "contract_no",
+        cards.alias("cards"),
+        F.coalesce(F.col("blocked_cards"), F.lit(0)).alias("blocked_cards"),
+        used_cards.alias("used_cards"),
+        F.try_divide(used_cards.cast(T.DoubleType()), cards.cast(T.DoubleType())).alias("usage_rate"),
+    )
+
+
 def topup_payment_monthly(topup_invoices: DataFrame) -> DataFrame:
     """Per issue month: invoices issued, how many and how much got paid, what is still open, and
     the average whole days from issue to payment of the paid ones.
