@@ -151,7 +151,7 @@ def fuel_volume_quality(spark: SparkSession, root: str) -> DataFrame:
     counts = usage.fuel_volume_quality(t.fuel_volume, t.registrations)
     out = os.path.join(new_run_folder(spark, "fuel_volume_quality"), "table")
     replace_partitions(counts, out, ["reference_date"], one_task_per_partition=True)
-    return read_table(spark, out, _schema_of(counts))
+    return read_table(spark, out, counts.schema)
 
 
 # Card revenue --------------------------------------------------------------
@@ -202,7 +202,7 @@ def card_revenue_report(spark: SparkSession, root: str) -> DataFrame:
     report = cards.card_revenue_report(_ledger(t), t.card_contracts, t.billing_codes)
     out = os.path.join(new_run_folder(spark, "card_revenue_report"), "table")
     replace_partitions(report, out, ["year", "month"], one_task_per_partition=True)
-    return read_table(spark, out, _schema_of(report))
+    return read_table(spark, out, report.schema)
 
 
 def card_revenue_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -387,7 +387,3 @@ def monthly_volume_incremental(spark: SparkSession, root: str) -> DataFrame:
     query = volume_stream.stream_monthly_volume(spark, table_path(root, "fuel_volume"), table, checkpoint)
     query.awaitTermination()
     return volume_stream.read_monthly_volume(spark, table)
-
-
-def _schema_of(df: DataFrame):
-    return df.schema
