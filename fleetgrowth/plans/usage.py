@@ -3,11 +3,10 @@
 The reports read the monthly usage facts of billing registrations, follow a
 hand-typed list of customers or the referral cohort, and report per month.
 Filters on dates are typed literals so they reach the Parquet scan.  The
-registrations of a hand-typed list are counted first; within a row bound
-they are broadcast, so the facts are joined where they are read, and past
-it Spark plans a shuffle join.  The referral cohort's registrations are left to adaptive execution,
-which broadcasts them only when their measured size is under the broadcast
-threshold.  Where the defined result multiplies rows across a many-to-many
+customers and registrations of a hand-typed list, and the codes and
+registrations of the referral cohort, are counted first; within a row bound
+they are broadcast, so registrations and facts are joined where they are
+read, and past it Spark plans a shuffle join.  Where the defined result multiplies rows across a many-to-many
 join, the sides are reduced per join key first and the multiplicities are
 applied arithmetically, which gives the same sums without materialising
 the product.
@@ -24,9 +23,9 @@ from pyspark.sql import types as T
 
 from fleetgrowth.config import ChannelRules, ReferralRules, UsageRules
 from fleetgrowth.functions.dates import month_start, month_text, trailing_start
+from fleetgrowth.functions.rules import acquisition_channel
 from fleetgrowth.functions.tax_ids import padded_tax_id
 from fleetgrowth.operators.customers import cleaned_list, listed_customers
-from fleetgrowth.functions.rules import acquisition_channel
 from fleetgrowth.operators.latest import current_registrations, latest_per_key, register_latest_per_tax_id
 from fleetgrowth.operators.referral import referred_billing_codes, referred_billing_rows
 from fleetgrowth.operators.sizing import checked_broadcast, maybe_broadcast
