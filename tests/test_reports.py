@@ -16,7 +16,7 @@ from fleetgrowth.config import OpportunityReferralRules
 from fleetgrowth.operators import ledger
 from fleetgrowth.operators.latest import latest_billing_code_per_contract, latest_per_key
 from fleetgrowth.operators.referral import referred_opportunities
-from fleetgrowth.plans import messaging, usage
+from fleetgrowth.plans import cards, messaging, usage
 from fleetgrowth.sources.schemas import TABLES
 
 AS_OF = dt.date(2023, 11, 15)
@@ -266,3 +266,35 @@ def test_registration_lookup_matches_exact_64_bit_keys(spark):
     rows = [_volume(near, september, "Diesel S10", volume=1), _volume(near + 1, september, "Diesel S10", volume=2)]
     out = usage.rows_for_registrations(table(spark, "fuel_volume", rows), [near + 1]).collect()
     assert [(r.registration_sk, r.volume) for r in out] == [(near + 1, D(2))]
+
+
+def test_card_utilization_counts_each_held_card_once(spark):
+    issued = dt.date(2023, 1, 1)
+    contracts = table(
+        spark,
+        "card_contracts",
+        [
+            {"contract_no": 1, "opened_on": issued, "status": "Active",
+             "cards": [("c1", issued, False), ("c1", issued, True), ("c2", issued, False), ("c3", issued, None)]},
+            {"contract_no": 2, "opened_on": issued, "status": "Active", "cards": []},
+        ],
+    )
+    day = dt.datetime(2023, 5, 1)
+    auths = table(
+        spark,
+        "card_authorizations",
+        [
+            {"auth_id": 1, "contract_no": 1, "card_no": "c1", "authorized_at": day, "txn_type": "PURCHASE",
+             "amount": D(1)},
+            {"auth_id": 2, "contract_no": 1, "card_no": "c1", "authorized_at": day, "txn_type": "PURCHASE",
+             "amount": D(1)},
+            # A purchase with c2 on another contract does not count for contract 1.
+            {"auth_id": 3, "contract_no": 9, "card_no": "c2", "authorized_at": day, "txn_type": "PURCHASE",
+             "amount": D(1)},
+            {"auth_id": 4, "contract_no": 1, "card_no": "c3", "authorized_at": day, "txn_type": "WITHDRAWAL",
+             "amount": D(1)},
+        ],
+    )
+    out = cards.card_utilization(contracts, auths).orderBy("contract_no").collect()
+    got = [(r.contract_no, r.cards, r.blocked_cards, r.used_cards, r.usage_rate) for r in out]
+    assert got == [(1, 3, 1, 1, 1 / 3), (2, 0, 0, 0, None)]
