@@ -298,3 +298,18 @@ def test_card_utilization_counts_each_held_card_once(spark):
     out = cards.card_utilization(contracts, auths).orderBy("contract_no").collect()
     got = [(r.contract_no, r.cards, r.blocked_cards, r.used_cards, r.usage_rate) for r in out]
     assert got == [(1, 3, 1, 1, 1 / 3), (2, 0, 0, 0, None)]
+
+
+def test_topup_payment_monthly_splits_paid_and_open(spark):
+    def invoice(n, contract, issued, paid, amount):
+        return {"invoice_id": n, "contract_no": contract, "issued_at": issued, "paid_at": paid, "amount": D(amount)}
+
+    rows = [
+        invoice(1, 1, dt.datetime(2023, 10, 30, 23), dt.datetime(2023, 11, 4, 1), 50),
+        invoice(2, 1, dt.datetime(2023, 10, 2), dt.datetime(2023, 10, 3), 20),
+        invoice(3, 2, dt.datetime(2023, 10, 9), None, 7),
+    ]
+    out = cards.topup_payment_monthly(table(spark, "topup_invoices", rows)).collect()
+    got = [(str(r.month), r.invoices, r.paid_invoices, r.paid_amount, r.open_amount, r.avg_days_to_pay) for r in out]
+    # Days count calendar dates: 30 October to 4 November is 5 days whatever the hours.
+    assert got == [("2023-10-01", 3, 2, D(70), D(7), 3.0)]
