@@ -313,3 +313,44 @@ def test_topup_payment_monthly_splits_paid_and_open(spark):
     got = [(str(r.month), r.invoices, r.paid_invoices, r.paid_amount, r.open_amount, r.avg_days_to_pay) for r in out]
     # Days count calendar dates: 30 October to 4 November is 5 days whatever the hours.
     assert got == [("2023-10-01", 3, 2, D(70), D(7), 3.0)]
+
+
+def test_referral_volume_by_channel_uses_newest_channel_and_current_versions(spark):
+    account = ("acc", "11222333000144", None, "OFICINA")
+    created = dt.datetime(2023, 8, 1)
+
+    def code(billing_id, billing_code, modified, **kw):
+        return {"billing_id": billing_id, "billing_code": billing_code, "created_at": created,
+                "modified_at": modified, "account": account, "cards_generated": 1,
+                "product_record_type": "Fuel card", "status": "Active", **kw}
+
+    codes = table(spark, "billing_codes", [
+        code("b1", "500", dt.datetime(2024, 1, 1), lead_source="Referral"),
+        code("b1", "500", dt.datetime(2024, 2, 1), lead_source="Outbound", origin_name="refapp"),
+        code("b2", "600", dt.datetime(2024, 1, 1), lead_source="Outbound", origin_name="ads"),
+    ])
+
+    def reg(sk, billing_code, start):
+        return {"registration_sk": sk, "customer_sk": 1, "billing_code": billing_code, "status": "Active",
+                "is_last_version": "true", "version_start": start}
+
+    regs = table(spark, "registrations", [
+        reg(10, "500", dt.datetime(2021, 1, 1)),
+        reg(10, "500", dt.datetime(2022, 1, 1)),
+        reg(11, "500", dt.datetime(2021, 1, 1)),
+        reg(20, "600", dt.datetime(2021, 1, 1)),
+    ])
+    sep = dt.date(2023, 9, 1)
+    volume = table(spark, "fuel_volume", [
+        _volume(10, sep, "Diesel S10", volume=100, liters=10),
+        _volume(11, sep, "Gasoline", volume=50, liters=5),
+        _volume(11, sep, "Others", volume=5, liters=1),
+        _volume(20, sep, "Gasoline", volume=7, liters=1),
+        _volume(10, dt.date(2023, 6, 1), "Diesel S10", volume=1000, liters=100),
+    ])
+    out = usage.referral_volume_by_channel(volume, regs, codes).collect()
+    # The newest referred row of code 500 came through the platform tag; registration 10 counts
+    # once although it has two versions, and code 600 is not referred.
+    assert [(r.channel, str(r.reference_date), r.billing_codes, r.volume, r.liters) for r in out] == [
+        ("store_self_service", "2023-09-01", 1, D(150), D(15))
+    ]
