@@ -354,3 +354,16 @@ def test_referral_volume_by_channel_uses_newest_channel_and_current_versions(spa
     assert [(r.channel, str(r.reference_date), r.billing_codes, r.volume, r.liters) for r in out] == [
         ("store_self_service", "2023-09-01", 1, D(150), D(15))
     ]
+
+
+def test_late_loads_start_at_the_second_month_after(spark):
+    sep = dt.date(2023, 9, 1)
+    rows = [
+        {**_volume(1, sep, "Diesel S10", volume=10), "loaded_at": dt.datetime(2023, 10, 31, 23, 59, 59, 999999)},
+        {**_volume(1, sep, "Diesel S10", volume=30), "loaded_at": dt.datetime(2023, 11, 1)},
+        {**_volume(1, sep, "Diesel S10", volume=-40), "loaded_at": dt.datetime(2023, 12, 5)},
+    ]
+    out = usage.fuel_volume_late_loads(table(spark, "fuel_volume", rows)).collect()
+    got = [(r.rows, r.volume, r.late_rows, r.late_volume, r.late_share, r.latest_load) for r in out]
+    # The month's volume nets to zero, so the late share is undefined.
+    assert got == [(3, D(0), 2, D(-10), None, dt.datetime(2023, 12, 5))]
