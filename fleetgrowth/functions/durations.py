@@ -6,6 +6,8 @@ is missing or not a number makes the result NULL, so a duration without a
 fraction is NULL and ``.5`` reads as 5 ms.  Formatting writes whole minutes
 and the remaining seconds, each forced to two characters (left-padded with
 ``0`` or cut), joined by a colon: 67 s is ``01:7.`` and 7530 s is ``12:30``.
+The clock form writes whole minutes and whole seconds zero-padded instead:
+67 s is ``01:07`` and 7530 s is ``125:30``.
 """
 
 from __future__ import annotations
@@ -36,3 +38,11 @@ def duration_text(seconds: Column | str) -> Column:
     rest = (s % F.lit(60.0)).cast("double").cast("string")
     text = F.concat(F.lpad(minutes, 2, "0"), F.lit(":"), F.lpad(rest, 2, "0"))
     return F.when(s.isNotNull(), text)
+
+
+def duration_clock_text(seconds: Column | str) -> Column:
+    """Whole minutes and whole seconds as ``MM:SS`` (minutes may run past two digits); NULL stays NULL."""
+    s = F.col(seconds) if isinstance(seconds, str) else seconds
+    minutes = F.floor(s / F.lit(60.0)).cast("bigint")
+    rest = F.floor(s % F.lit(60.0)).cast("bigint")
+    return F.when(s.isNotNull(), F.format_string("%02d:%02d", minutes, rest))

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from fleetgrowth.config import MessageRules
 from fleetgrowth.functions.dates import month_start
-from fleetgrowth.functions.durations import duration_seconds, duration_text
+from fleetgrowth.functions.durations import duration_clock_text, duration_seconds, duration_text
 from fleetgrowth.functions.rules import message_campaign
 
 FUNNEL_KEYS = ["communication_name", "started_at", "service"]
@@ -180,19 +180,22 @@ def parse_call_durations(calls: DataFrame) -> DataFrame:
     return calls.select("call_id", "duration", duration_seconds("duration").alias("duration_seconds"))
 
 
-def format_call_durations(calls: DataFrame) -> DataFrame:
-    """Each call's duration in seconds and as minutes and seconds text."""
+def format_call_durations(calls: DataFrame, *, clock_format: bool = False) -> DataFrame:
+    """Each call's duration in seconds and as minutes and seconds text.
+
+    ``clock_format`` writes the text as a zero-padded ``MM:SS`` clock instead
+    of the established two-character parts.
+    """
     seconds = duration_seconds("duration")
-    return calls.select(
-        "call_id", seconds.alias("duration_seconds"), duration_text(seconds).alias("duration_text")
-    )
+    text = duration_clock_text if clock_format else duration_text
+    return calls.select("call_id", seconds.alias("duration_seconds"), text(seconds).alias("duration_text"))
 
 
-def agent_call_log(calls: DataFrame, agent: str, since: dt.date) -> DataFrame:
-    """One agent's calls since a date, with durations in seconds and as text."""
+def agent_call_log(calls: DataFrame, agent: str, since: dt.date, *, clock_format: bool = False) -> DataFrame:
+    """One agent's calls since a date, with durations in seconds and as text (``clock_format`` as
+    in :func:`format_call_durations`)."""
     start = F.lit(f"{since.isoformat()} 00:00:00").cast(T.TimestampNTZType())
     kept = calls.where((F.col("agent") == F.lit(agent)) & (F.col("started_at") >= start))
     seconds = duration_seconds("duration")
-    return kept.select("*", seconds.alias("duration_seconds")).withColumn(
-        "duration_text", duration_text("duration_seconds")
-    )
+    text = duration_clock_text if clock_format else duration_text
+    return kept.select("*", seconds.alias("duration_seconds")).withColumn("duration_text", text("duration_seconds"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetgrowth.functions.dates import add_months, trailing_start
-from fleetgrowth.functions.durations import duration_seconds, duration_text
+from fleetgrowth.functions.durations import duration_clock_text, duration_seconds, duration_text
 from fleetgrowth.functions.rules import (
     acquisition_campaign,
     acquisition_channel,
@@ -80,6 +80,11 @@ def test_duration_text_forces_two_characters(spark):
     assert got == ["01:7.", "12:30", "00:59", "00:0.", None]
 
 
+def test_duration_clock_text_pads_whole_parts(spark):
+    got = _apply(spark, [67.0, 7530.0, 59.9, 0.0, None], duration_clock_text, T.DoubleType())
+    assert got == ["01:07", "125:30", "00:59", "00:00", None]
+
+
 def test_size_classes(spark):
     rows = [
         ("Micro", "12 OFICINA"),
