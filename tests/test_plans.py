@@ -12,6 +12,7 @@ from fleetgrowth.operators.sizing import checked_broadcast
 from fleetgrowth.plans import batch, steps
 from fleetgrowth.plans.reference import reference_sql
 from fleetgrowth.session import scale_settings, snapshot_bytes
+from fleetgrowth.sources.tables import TableSet, scan_table
 
 JOBS = {
     name: getattr(module, name)
@@ -92,3 +93,13 @@ def test_checked_broadcast_can_read_a_checkpoint(spark):
     assert small
     assert "Scan ExistingRDD" in plan_text(kept)
     assert sorted(r.k for r in kept.collect()) == [0, 1, 2]
+
+
+def test_scan_reads_catalog_tables_by_name(spark, sf_tiny):
+    from_files = scan_table(spark, "fuel_volume", sf_tiny)
+    from_files.createOrReplaceTempView("fuel_volume")
+    try:
+        assert scan_table(spark, "fuel_volume").count() == from_files.count() > 0
+        assert TableSet(spark).fuel_volume.columns == from_files.columns
+    finally:
+        spark.catalog.dropTempView("fuel_volume")
