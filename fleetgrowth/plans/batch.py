@@ -224,6 +224,10 @@ def card_utilization(spark: SparkSession, root: str) -> DataFrame:
     return cards.card_utilization(t.card_contracts, t.card_authorizations, RUN.cards)
 
 
+def contract_last_purchase_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return cards.contract_last_purchase_monthly(TableSet(spark, root).card_authorizations, RUN.cards)
+
+
 def topup_payment_monthly(spark: SparkSession, root: str) -> DataFrame:
     return cards.topup_payment_monthly(TableSet(spark, root).topup_invoices)
 

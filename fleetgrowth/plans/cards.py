@@ -195,6 +195,23 @@ def card_utilization(
     )
 
 
+def contract_last_purchase_monthly(
+    card_authorizations: DataFrame, rules: CardLedgerRules = CardLedgerRules()
+) -> DataFrame:
+    """Card contracts per month of their last purchase, to follow card churn.
+
+    Each contract's last purchase is found with one grouped maximum, combined
+    on the map side, so a contract holding a large share of the rows never
+    lands whole in one task.
+    """
+    last = purchases(card_authorizations, rules).groupBy("contract_no").agg(
+        F.max("authorized_at").alias("last_purchase_at")
+    )
+    return last.groupBy(month_start("last_purchase_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("contracts")
+    )
+
+
 def topup_payment_monthly(topup_invoices: DataFrame) -> DataFrame:
     """Per issue month: invoices issued, how many and how much got paid, what is still open, and
     the average whole days from issue to payment of the paid ones.
