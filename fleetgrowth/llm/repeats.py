@@ -28,8 +28,9 @@ from fleetgrowth.llm.storage import staged
 PASSAGE = 400
 GRAM = 128
 CUT_BYTES = 1 << 20
-INDEX_BYTES = 1 << 20
-WIDE = 4_000
+INDEX_BYTES = 1 << 18
+WIDE = 2_500
+FIRST_BYTES = 5
 SPANS_AT_ONCE = 10_000
 PLACE_BITS = 28
 BASE = 0x9E3779B97F4A7C15
@@ -97,6 +98,16 @@ class Cutter:
         return starts, lasts, grams[place[starts]].view(np.int64)
 
 
+def sort_with_places(keys: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order, and the place that each had; far faster where a key and its place fit one number."""
+    place_bits = len(keys).bit_length()
+    if key_bits + place_bits > 63:
+        places = np.argsort(keys, kind="stable")
+        return keys[places], places
+    both = np.sort((keys << place_bits) | np.arange(len(keys)))
+    return both >> place_bits, both & ((1 << place_bits) - 1)
+
+
 def repeated_starts(texts: list[bytes], passage: int = PASSAGE) -> list[np.ndarray]:
     """For each text, which starts have a passage that starts somewhere else too, in any of the texts.
 
@@ -109,32 +120,28 @@ def repeated_starts(texts: list[bytes], passage: int = PASSAGE) -> list[np.ndarr
     data = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8) + np.uint8(1)  # no text in UTF-8 has this byte; it becomes 0
     count, place = len(data), np.arange(len(data))
     room = np.repeat(ends, sizes) - place
-    words, width = data.astype(np.uint64), 1
-    while width < 8:
-        ahead = np.concatenate([words[width:], np.zeros(min(width, count), np.uint64)])
-        words = (words << np.uint64(8 * width)) | np.where(room >= width, ahead, np.uint64(0))
-        width *= 2
-    order = np.argsort(words)
-    new = np.concatenate([[True], words[order[1:]] != words[order[:-1]]])
+    width, bits = FIRST_BYTES, count.bit_length()
+    words = data.astype(np.int64)
+    for k in range(1, width):
+        ahead = np.concatenate([data[k:], np.zeros(min(k, count), np.uint8)])
+        words = (words << 8) | np.where(room >= k, ahead, 0)
+    keys, order = sort_with_places(words, 8 * width)
     rank = np.empty(count, np.int64)
-    rank[order] = np.maximum.accumulate(np.where(new, place, 0))
-    levels = [(8, rank.astype(np.int32))]
+    rank[order] = np.maximum.accumulate(np.where(np.concatenate([[True], keys[1:] != keys[:-1]]), place, 0))
+    levels = [(width, rank.astype(np.int32))]
     while width < sizes.max():
-        size_of = np.bincount(rank, minlength=count)
-        open_ = np.flatnonzero(size_of[rank] > 1)
+        open_ = np.flatnonzero(np.bincount(rank, minlength=count)[rank] > 1)
         if not len(open_):
             break
         ahead = np.where(room[open_] >= width, rank[np.minimum(open_ + width, count - 1)] + 1, 0)
-        keys = (rank[open_] << 32) | ahead
-        by = np.argsort(keys)
-        keys, spot = keys[by], np.arange(len(by))
-        group = np.maximum.accumulate(np.where(np.concatenate([[True], keys[1:] >> 32 != keys[:-1] >> 32]), spot, 0))
+        keys, by = sort_with_places((rank[open_] << bits) | ahead, 2 * bits)
+        old, spot = keys >> bits, np.arange(len(by))
+        group = np.maximum.accumulate(np.where(np.concatenate([[True], old[1:] != old[:-1]]), spot, 0))
         part = np.maximum.accumulate(np.where(np.concatenate([[True], keys[1:] != keys[:-1]]), spot, 0))
-        rank = rank.copy()
-        rank[open_[by]] = (keys >> 32) + part - group
+        rank[open_[by]] = old + part - group
         width *= 2
         levels.append((width, rank.astype(np.int32)))
-    suffixes = np.argsort(rank * count + place)  # equal ends of texts stay in the order of the texts
+    _, suffixes = sort_with_places(rank, bits)  # equal ends of texts stay in the order of the texts
 
     before = np.where(suffixes > 0, data[suffixes - 1], 0)
     runs = np.flatnonzero((before[1:] != before[:-1]) | (before[1:] == 0)) + 1
@@ -144,7 +151,7 @@ def repeated_starts(texts: list[bytes], passage: int = PASSAGE) -> list[np.ndarr
     for width, ranks in reversed(levels):
         equal = ranks[np.minimum(one + common, count - 1)] == ranks[np.minimum(two + common, count - 1)]
         common += np.where(equal & (common < most), width, 0)
-    for _ in range(7):
+    for _ in range(FIRST_BYTES - 1):
         at = np.minimum(common, most)
         common = at + ((at < most) & (data[one + at] == data[two + at]))
     common = np.minimum(common, most)
