@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetgrowth.llm.storage import staged
-from fleetgrowth.llm.token_counts import ASCII_WORDS, CACHED_WORDS, LONGEST_CACHED, PLAIN
+from fleetgrowth.llm.token_counts import CACHED_WORDS, LONGEST_CACHED, PLAIN, PLAIN_PIECES, byte_signs
 
 BLOCK_ROWS = 500_000
 ROWS_AT_ONCE = 512
@@ -44,7 +44,7 @@ class WordIds(dict):
         self.pieces: dict[str, bytes] = {}
         self.by_word = self.ids("a b") == self.ids("a") + self.ids("b") and self.ids("ab  ab\n") == 2 * self.ids("ab")
         self.by_piece = self.by_word and all(
-            self.ids(w) == b"".join(map(self.piece, ASCII_WORDS.findall(w.lower()))) for w in ("Don't", "a1b22!?c", "x'S-'tis.")
+            self.ids(w) == b"".join(map(self.piece, PLAIN_PIECES.findall(w.lower()))) for w in ("Don't", "a1b22!?c", "x'S-'tis.", "Élan'tÀß")
         )
 
     def ids(self, text: str) -> bytes:
@@ -53,7 +53,7 @@ class WordIds(dict):
     def piece(self, piece: str) -> bytes:
         known = self.pieces.get(piece)
         if known is None:
-            known = np.array([t.id for t in self.library.model.tokenize(piece)], "<u4").tobytes()
+            known = np.array([t.id for t in self.library.model.tokenize(byte_signs(piece))], "<u4").tobytes()
             if len(piece) <= LONGEST_CACHED:
                 if len(self.pieces) > CACHED_WORDS:
                     self.pieces.clear()
@@ -62,7 +62,7 @@ class WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         if self.by_piece and PLAIN.fullmatch(word) and not self.special_in.search(word):
-            found = b"".join(map(self.piece, ASCII_WORDS.findall(word.lower())))
+            found = b"".join(map(self.piece, PLAIN_PIECES.findall(word.lower())))
         else:
             found = self.ids(word)
         if len(word) <= LONGEST_CACHED:

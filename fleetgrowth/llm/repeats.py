@@ -60,7 +60,7 @@ class Cutter:
     def powers(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < size:
             self.up, self.down = (
-                np.cumprod(np.concatenate([[1], np.full(size - 1, b)]).astype(np.uint64), dtype=np.uint64)
+                np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(size - 1, b)]), dtype=np.uint64)
                 for b in (np.uint64(BASE), np.uint64(pow(BASE, -1, 1 << 64)))
             )
         return self.up[:size], self.down[:size]

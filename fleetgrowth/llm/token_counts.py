@@ -27,9 +27,18 @@ CACHED_PREFIXES = 500_000
 LONGEST_CACHED = 64
 ROWS_AT_ONCE = 256
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 NEVER = 1 << 60
-PLAIN = re.compile(r"[!-~]+")
+#: Words of ASCII signs and Western letters, which the tokenizer's normal form only puts in lower case.
+PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+#: Byte-level tokenizers write visible bytes as themselves and number the others from 256 on.
+BYTE_SIGNS = {b: 256 + n for n, b in enumerate(b for b in range(256) if not (33 <= b < 127 or 161 <= b < 173 or b > 173))}
+
+
+def byte_signs(piece: str) -> str:
+    """The piece as byte-level tokenizers write it, a sign for each byte of UTF-8."""
+    return piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_SIGNS)
+
 
 
 class _Words(dict):
@@ -162,7 +171,7 @@ class PrefixCounter:
     def plain_table(self, word: str) -> list[int]:
         """Counts of a word without special strings, one for each character of its normal form."""
         if PLAIN.fullmatch(word):
-            split = [(p, None) for p in ASCII_WORDS.findall(word.lower())]
+            split = [(byte_signs(p), p) for p in PLAIN_PIECES.findall(word.lower())]
         else:
             normal = self.library.normalizer.normalize_str(word)
             split, done = [], 0
@@ -184,7 +193,7 @@ class PrefixCounter:
                 table[-1] = self.piece_table(piece)[-1]
             else:
                 table = self.piece_table(piece)
-                if chars is not None and len(chars) != len(table):  # several bytes a character
+                if len(chars) != len(table):  # several bytes a character
                     ends = np.cumsum([len(c.encode()) for c in chars]) - 1
                     table = [table[k] for k in ends]
             out += [before + n for n in table]
