@@ -172,7 +172,7 @@ def ranges(marks: np.ndarray) -> list[tuple[int, int]]:
 
 
 def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id", passage: int = PASSAGE, wide: int = WIDE) -> DataFrame:
-    """``number``, ``row`` (all columns of ``docs``), ``text`` and ``spans`` of every row.
+    """``number``, ``row`` (the other columns of ``docs``), ``text`` and ``spans`` of every row.
 
     ``spans`` are the bytes, from one place up to before another, that a string
     of ``passage`` bytes covers which also starts elsewhere in the texts; null
@@ -182,7 +182,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
     ``docs`` must give the same rows in the same order when read again, as
     files do.
     """
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    row = F.struct(F.lit(0).alias(""), *[F.col(f"`{c}`") for c in docs.columns if c != text])
     texts = docs.select(F.monotonically_increasing_id().alias("number"), row.alias("row"), F.col(text).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,7 +263,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
             found += _indexed(held, passage)
         yield _spans(found)
 
-    bodies = texts.select("number", "row", "text").join(wanted, "number").select("text", "wanted", "number", "row")
+    bodies = texts.select("number", "text").join(wanted, "number").select("text", "wanted")
     pieces = bodies.mapInArrow(surroundings, "shard long, anchor long, digest long, at int, body binary")
     sorted_pieces = pieces.repartition("shard").sortWithinPartitions("shard", "body")
     partly = sorted_pieces.mapInArrow(matched, "anchor long, digest long, low int, high int")
