@@ -1,54 +1,91 @@
 """Writing and maintaining the curated Parquet tables.
 
-Tables are partitioned folders of Parquet files.  Writes replace whole
-partitions (dynamic partition overwrite), so rerunning a job after a stop
-rewrites the same partitions with the same rows instead of appending twice.
-Upserts touch only the partitions their updates fall in.
+A table is a folder with one subfolder for each write, which holds the
+partitions that the write replaced, and a list of commits.  Each commit names
+the write whose files are current for every partition.  A job that stops
+before its commit leaves the table as it was, and readers see a write as a
+whole or not at all.  Replaced partitions stay on disk until the operator's
+retention job removes them.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetgrowth.session import checkpoint_root
+COMMITS = "_commits"
+
+
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's path class and the file system that holds ``path``."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return hadoop_path, hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _last_commit(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
+    """The number of the last commit, and the write that is current for each partition."""
+    hadoop_path, fs = _file_system(spark, path)
+    folder = hadoop_path(f"{path}/{COMMITS}")
+    if not fs.exists(folder):
+        return 0, {}
+    names = [f.getPath().getName() for f in fs.listStatus(folder)]
+    last = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json") and not n.startswith(".")), default=0)
+    if not last:
+        return 0, {}
+    text = spark.read.option("wholetext", True).text(f"{path}/{COMMITS}/{last:012d}.json").first()[0]
+    return last, json.loads(text)
+
+
+def _commit(spark: SparkSession, path: str, number: int, current: dict[str, str]) -> None:
+    """Make ``current`` the table's state by renaming one file, which happens as a whole or not at all."""
+    hadoop_path, fs = _file_system(spark, path)
+    goal = hadoop_path(f"{path}/{COMMITS}/{number:012d}.json")
+    attempt = hadoop_path(f"{path}/{COMMITS}/.{uuid.uuid4().hex}")
+    stream = fs.create(attempt)
+    stream.write(bytearray(json.dumps(current).encode()))
+    stream.close()
+    if fs.exists(goal) or not fs.rename(attempt, goal):
+        raise RuntimeError(f"another job has changed {path} meanwhile; run this one again")
+
+
+def _partitions_of(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    hadoop_path, fs = _file_system(spark, folder)
+    found = fs.globStatus(hadoop_path(folder + "/*=*" * depth)) or []
+    return ["/".join(f.getPath().toString().split("/")[-depth:]) for f in found]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Parquet table."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath)) and bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+    """True when ``path`` holds a table with rows."""
+    return bool(_last_commit(spark, path)[1])
 
 
-def replace_partitions(
-    df: DataFrame, path: str, partition_by: Sequence[str], *, one_task_per_partition: bool = False
-) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` into the table at ``path``, replacing only the partitions it holds.
 
-    By default every task writes its own file into each partition its rows fall
-    in.  ``one_task_per_partition`` first hash-partitions the rows by the
-    partition columns, so each table partition is written as one file by one
-    task; use it only for aggregated outputs whose largest partition fits a
-    task, such as a ledger of one row per contract and month.
+    Rows are gathered by partition before the write: a small partition becomes
+    one file, and a large one is split between tasks.
     """
-    if one_task_per_partition:
-        df = df.repartition(*[F.col(c) for c in partition_by])
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    spark = df.sparkSession
+    number, current = _last_commit(spark, path)
+    write = uuid.uuid4().hex
+    folder = f"{path}/write={write}"
+    df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by).parquet(folder)
+    current |= {p: write for p in _partitions_of(spark, folder, len(partition_by))}
+    _commit(spark, path, number + 1, current)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a maintained table with its declared schema, partition columns included."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    _, current = _last_commit(spark, path)
+    if not current:
+        return spark.createDataFrame([], schema)
+    folders = [f"{path}/write={write}/{partition}" for partition, write in sorted(current.items())]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -70,19 +107,18 @@ def upsert_partitions(
     among rows equal on it an update beats the stored row.  Without ``keys``
     rows are kept once each, all columns compared and NULL equal to NULL.
     Only partitions that receive an update are read and rewritten; repeated
-    rows within the updates collapse too.  The merged partitions are
-    checkpointed to the shared checkpoint folder before the write, so the
-    table is never read while it is being replaced, and repeating the same
-    upsert gives the same table.
+    rows within the updates collapse too.  Repeating the same upsert gives the
+    same table.
     """
     columns = updates.columns
     both = updates.withColumn("_update", F.lit(1))
     exists = table_exists(spark, path)
     if exists:
-        stored = spark.read.schema(updates.schema).parquet(path).select(*columns)
-        touched = updates.select(*partition_by).distinct()
-        stored = stored.join(touched, list(partition_by), "left_semi")
-        both = both.unionByName(stored.withColumn("_update", F.lit(0)))
+        stored = read_table(spark, path, updates.schema)
+        touched = updates.select(*[F.col(c).alias(f"_touched_{c}") for c in partition_by]).distinct()
+        same = [F.col(c).eqNullSafe(F.col(f"_touched_{c}")) for c in partition_by]
+        stored = stored.join(touched, same, "left_semi")
+        both = both.unionByName(stored.select(*columns).withColumn("_update", F.lit(0)))
     if keys is None:
         merged = both.drop("_update").distinct()
     elif not exists and not newest_first:
@@ -93,7 +129,4 @@ def upsert_partitions(
         order = [*newest_first, F.col("_update").desc()]
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         merged = both.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank", "_update")
-    if exists:
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
     replace_partitions(merged, path, partition_by)

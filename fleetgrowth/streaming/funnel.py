@@ -8,12 +8,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgrowth.config import MessageRules
+from fleetgrowth.functions.dates import month_start
 from fleetgrowth.plans.messaging import FUNNEL_KEYS, FUNNEL_SCHEMA, funnel_counts, funnel_from_counts
 from fleetgrowth.sources import schemas
-from fleetgrowth.sources.sinks import key_bucket, read_table
-from fleetgrowth.streaming.upsert import event_time, read_file_stream, run_update_stream, upsert_batches
-
-FUNNEL_BUCKETS = 16
+from fleetgrowth.sources.sinks import read_table
+from fleetgrowth.streaming.upsert import read_file_stream, refresh_batches, run_update_stream
 
 
 def stream_messaging_funnel(
@@ -24,32 +23,25 @@ def stream_messaging_funnel(
     rules: MessageRules = MessageRules(),
     *,
     max_files_per_trigger: int | None = None,
-    duplicate_horizon: str = "1 day",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Maintain the funnel per communication in ``table`` from send records landing in ``source``.
 
-    Records arrive in ``sent_at`` order and are final on arrival; each
-    ``send_id`` counts once.  The state holds the additive counts per
-    communication; rates and labels are derived from the totals on write.
+    Every record is stored once by its ``send_id``, in whatever order files
+    arrive.  The start months that a batch touches are worked out again from
+    all their stored records.
     """
     rows = read_file_stream(spark, source, schemas.MESSAGE_SENDS, max_files_per_trigger)
-    unique = (
-        rows.withColumn("_sent", event_time("sent_at"))
-        .withWatermark("_sent", duplicate_horizon)
-        .dropDuplicatesWithinWatermark(["send_id"])
-        .drop("_sent")
-    )
-    counts = funnel_counts(unique, FUNNEL_KEYS, rules)
+    rows = rows.withColumn("start_month", month_start("started_at"))
 
-    def finish(batch: DataFrame) -> DataFrame:
-        rows = funnel_from_counts(batch, rules)
-        return rows.withColumn("key_bucket", key_bucket(FUNNEL_KEYS, FUNNEL_BUCKETS))
+    def summarise(stored: DataFrame) -> DataFrame:
+        funnel = funnel_from_counts(funnel_counts(stored, FUNNEL_KEYS, rules), rules)
+        return funnel.withColumn("start_month", month_start("started_at"))
 
-    writer = upsert_batches(spark, table, FUNNEL_KEYS, ["key_bucket"], finish)
-    return run_update_stream(counts, writer, checkpoint, available_now=available_now)
+    writer = refresh_batches(spark, f"{table}_rows", table, "send_id", "start_month", summarise, ["start_month"])
+    return run_update_stream(rows, writer, checkpoint, available_now=available_now, mode="append")
 
 
 def read_messaging_funnel(spark: SparkSession, table: str) -> DataFrame:
-    schema = T.StructType(list(FUNNEL_SCHEMA.fields) + [T.StructField("key_bucket", T.IntegerType())])
-    return read_table(spark, table, schema).drop("key_bucket").select(*[F.col(c) for c in FUNNEL_SCHEMA.fieldNames()])
+    schema = T.StructType(list(FUNNEL_SCHEMA.fields) + [T.StructField("start_month", T.DateType())])
+    return read_table(spark, table, schema).select(*[F.col(c) for c in FUNNEL_SCHEMA.fieldNames()])

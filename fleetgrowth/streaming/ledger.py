@@ -7,10 +7,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgrowth.config import CardLedgerRules
+from fleetgrowth.functions.dates import month_start
 from fleetgrowth.operators.ledger import net_authorizations
 from fleetgrowth.sources import schemas
 from fleetgrowth.sources.sinks import read_table
-from fleetgrowth.streaming.upsert import event_time, read_file_stream, run_update_stream, upsert_batches
+from fleetgrowth.streaming.upsert import read_file_stream, refresh_batches, run_update_stream
 
 NET_AUTHORIZATIONS_SCHEMA = T.StructType(
     [
@@ -31,27 +32,21 @@ def stream_net_authorizations(
     rules: CardLedgerRules = CardLedgerRules(),
     *,
     max_files_per_trigger: int | None = None,
-    duplicate_horizon: str = "7 days",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Maintain net authorisations per contract and month in ``table`` from files landing in ``source``.
 
-    Files arrive in ``received_at`` order.  Re-delivered copies share an
-    ``auth_id`` and a ``received_at``, so deduplication only needs to remember
-    ids for ``duplicate_horizon`` of arrival time, which bounds its state.  An
-    authorisation arriving months after ``authorized_at`` still updates its
-    own month: grouping is by authorisation month, not arrival.
+    Every authorisation is stored once by its ``auth_id`` in a table beside the
+    ledger, in whatever order files arrive.  The months that a batch touches
+    are worked out again from all their stored rows, so a copy that is
+    delivered again changes nothing and a row that arrives months late counts.
     """
     rows = read_file_stream(spark, source, schemas.CARD_AUTHORIZATIONS, max_files_per_trigger)
-    unique = (
-        rows.withColumn("_arrival", event_time("received_at"))
-        .withWatermark("_arrival", duplicate_horizon)
-        .dropDuplicatesWithinWatermark(["auth_id"])
-        .drop("_arrival")
+    rows = rows.withColumn("auth_month", month_start("authorized_at"))
+    writer = refresh_batches(
+        spark, f"{table}_rows", table, "auth_id", "auth_month", lambda stored: net_authorizations(stored, rules), ["year", "month"]
     )
-    totals = net_authorizations(unique, rules)
-    writer = upsert_batches(spark, table, ["contract_no", "year", "month"], ["year", "month"])
-    return run_update_stream(totals, writer, checkpoint, available_now=available_now)
+    return run_update_stream(rows, writer, checkpoint, available_now=available_now, mode="append")
 
 
 def read_net_authorizations(spark: SparkSession, table: str) -> DataFrame:

@@ -13,12 +13,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgrowth.sources.sinks import upsert_partitions
+from fleetgrowth.sources.sinks import read_table, replace_partitions, upsert_partitions
 
 
 def read_file_stream(
@@ -41,11 +41,6 @@ def read_file_stream(
     return reader.parquet(source)
 
 
-def event_time(c: str) -> Column:
-    """A wall-clock timestamp column as the session-zone timestamp that watermarks require."""
-    return F.col(c).cast(T.TimestampType())
-
-
 def upsert_batches(
     spark: SparkSession,
     path: str,
@@ -62,6 +57,35 @@ def upsert_batches(
     return write
 
 
+def refresh_batches(
+    spark: SparkSession,
+    rows_path: str,
+    path: str,
+    key: str,
+    part: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    partition_by: Sequence[str],
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores each row once and works out the touched months again.
+
+    Rows go into the table at ``rows_path`` by ``key``, so a row that arrives
+    twice counts once and one that arrives very late still counts.  The months
+    (``part``) that the batch touches are then summarised from all their stored
+    rows into ``path``.  No state is kept between batches.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        upsert_partitions(spark, batch, rows_path, [key], [part])
+        touched = batch.select(F.col(part).alias("_touched")).distinct()
+        stored = read_table(spark, rows_path, batch.schema)
+        rows = stored.join(touched, F.col(part).eqNullSafe(F.col("_touched")), "left_semi")
+        replace_partitions(summarise(rows), path, list(partition_by))
+        batch.unpersist()
+
+    return write
+
+
 def run_update_stream(
     aggregated: DataFrame,
     writer: Callable[[DataFrame, int], None],
@@ -69,9 +93,10 @@ def run_update_stream(
     *,
     available_now: bool = True,
     name: str | None = None,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Start the aggregate with its checkpoint; with ``available_now`` process what has arrived and stop."""
-    stream = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(writer)
+    stream = aggregated.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(writer)
     if name:
         stream = stream.queryName(name)
     if available_now:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import sorted_rows
+from snapshot_rows import sorted_rows
 from fleetgrowth.__main__ import main, reports
 from fleetgrowth.plans import batch
 

@@ -13,7 +13,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, sorted_rows
+from snapshot_rows import data_root, sorted_rows
 from fleetgrowth.plans import batch, crm, steps
 from fleetgrowth.sources.schemas import TABLES
 from fleetgrowth.sources.tables import TableSet

@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import data_root, sorted_rows
+from snapshot_rows import data_root, sorted_rows
 from fleetgrowth.plans import batch, steps
 from fleetgrowth.plans.reference import reference_sql
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import sorted_rows
+from snapshot_rows import sorted_rows
 from fleetgrowth.operators.ledger import net_authorizations
 from fleetgrowth.plans import ingest
 from fleetgrowth.sources import schemas
