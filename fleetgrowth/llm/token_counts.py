@@ -15,15 +15,16 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
 CACHED_PAIRS = 500_000
-CACHED_PREFIXES = 500_000
+CACHED_PREFIXES = 700_000
 LONGEST_CACHED = 64
 ROWS_AT_ONCE = 256
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
@@ -69,8 +70,13 @@ class PrefixCounter:
         self.end = model.get("end_of_word_suffix") or ""
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.ranks = {tuple(p): i for i, p in enumerate(pairs)}
-        self.vocabulary = set(model["vocab"])
-        self.longest = max(map(len, self.vocabulary))
+        #: Signs that are a token inside a word (1), at its end (2), or both.
+        self.places: dict[str, int] = {}
+        for token in model["vocab"]:
+            ends = bool(self.end) and token.endswith(self.end)
+            signs = token.removesuffix(self.end) if ends else token
+            self.places[signs] = self.places.get(signs, 0) | (2 if ends else 1 if self.end else 3)
+        self.longest = max(map(len, self.places))
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.special_in = re.compile("|".join(map(re.escape, self.special))) if self.special else None
         if len(self.library.encode("a b", add_special_tokens=False)) != 2 or self.count_pieces("ab ab") != 2 * self.count_pieces("ab"):
@@ -131,7 +137,7 @@ class PrefixCounter:
         on, and its count if the word ends there.  Words that begin alike share
         the states of what they share.
         """
-        states, vocabulary, fits, end = self.states, self.vocabulary, self.fits, self.end
+        states, stand, fits, end = self.states, self.places.get, self.fits, self.end
         if len(states) > CACHED_PREFIXES:
             states.clear()
         shared = len(piece) <= LONGEST_CACHED
@@ -146,13 +152,17 @@ class PrefixCounter:
                     if before is None:
                         continue
                     part = piece[j:i]
-                    if token is None and part in vocabulary:
+                    stands = stand(part)
+                    if stands is None:
+                        continue
+                    if token is None and stands & 1:
                         fit = fits.get((before, part))
                         if fit or fit is None and self.compatible(before, part):
                             token, count = part, counts[j] + 1
                             if ended is not None:
                                 break
-                    if ended is None and (part := part + end) in vocabulary:
+                    if ended is None and stands & 2:
+                        part += end
                         fit = fits.get((before, part))
                         if fit or fit is None and self.compatible(before, part):
                             ended, total = part, counts[j] + 1
@@ -194,8 +204,7 @@ class PrefixCounter:
             else:
                 table = self.piece_table(piece)
                 if len(chars) != len(table):  # several bytes a character
-                    ends = np.cumsum([len(c.encode()) for c in chars]) - 1
-                    table = [table[k] for k in ends]
+                    table = [table[k - 1] for k in accumulate(len(c.encode()) for c in chars)]
             out += [before + n for n in table]
             before = out[-1]
         return out
