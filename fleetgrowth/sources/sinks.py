@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
+FILES_PER_PARTITION = 8
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -67,14 +68,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` into the table at ``path``, replacing only the partitions it holds.
 
-    Rows are gathered by partition before the write: a small partition becomes
-    one file, and a large one is split between tasks.
+    Rows are gathered by partition before the write, each partition in up to
+    ``FILES_PER_PARTITION`` tasks and files.
     """
     spark = df.sparkSession
     number, current = _last_commit(spark, path)
     write = uuid.uuid4().hex
     folder = f"{path}/write={write}"
-    df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by).parquet(folder)
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(FILES_PER_PARTITION))
+    df.repartition(*[F.col(c) for c in partition_by], spread).write.partitionBy(*partition_by).parquet(folder)
     current |= {p: write for p in _partitions_of(spark, folder, len(partition_by))}
     _commit(spark, path, number + 1, current)
 
