@@ -15,19 +15,19 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgrowth.llm.recent import Recent
+
 MARK = "▁"
 CACHED_WORDS = 400_000
 CACHED_PAIRS = 500_000
-LONGEST_CACHED = 64
 ROWS_AT_ONCE = 512
-WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+WORDS = re.compile(" *[^ ]+| +")
 
 
 class PieceCoder:
@@ -51,8 +51,10 @@ class PieceCoder:
                 self.rank[piece] = -model.get_score(i)
                 self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
-        if any(MARK in p.lstrip(MARK) for p in self.ids):
-            raise ValueError("the model has pieces that run across words")
+        if MARK not in self.ids or any(MARK in p.lstrip(MARK) for p in self.ids):
+            raise ValueError("the model must have a piece for the word mark, and none that runs across words")
+        self.widest = max(map(len, self.ids))
+        self.starts: dict[str, str] = {}
         self.fits: dict[tuple[str, str], bool] = {}
         self.edges: tuple[dict[str, list | None], dict[str, list | None]] = ({}, {})
         self.words = _Words(self)
@@ -109,36 +111,49 @@ class PieceCoder:
         self.fits[left, right] = fit
         return fit
 
+    def shorter(self, piece: str) -> str:
+        """The longest piece that the given one starts with, itself left out; empty if there is none."""
+        known = self.starts.get(piece)
+        if known is None:
+            known = next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.ids), "")
+            self.starts[piece] = known
+        return known
+
+    def longest(self, word: str, place: int) -> str:
+        """The longest piece at a place of the word; a character that no piece has stands alone."""
+        piece = word[place : place + self.automaton.longest_prefix(word[place : place + self.widest])]
+        return piece if piece in self.ids else self.shorter(piece) or word[place : place + 1]
+
     def split(self, word: str) -> list[str]:
-        """The pieces of a word; a character that no piece has stands alone."""
-        found = defaultdict(list)
-        for last, size in self.automaton.iter(word):
-            found[last - size + 1].append(size)  # of one start, shorter pieces come first
-        alone, failed, fits = [1], bytearray(len(word) + 1), self.fits
-        out: list[str] = []
-        place, at, tries = 0, len(found.get(0, alone)) - 1, found.get(0, alone)
-        kept: list[int] = []
+        """The pieces of a word: its longest matches while these fit, and from there on by backtracking."""
+        fits, out, before, place = self.fits, [], "", 0
+        for last, size in self.automaton.iter_long(word):
+            piece = word[place : last + 1]
+            fit = len(piece) == size and fits.get((before, piece))
+            if not (fit or fit is None and self.compatible(before, piece)):
+                break
+            out.append(piece)
+            before, place = piece, last + 1
+        if place == len(word):
+            return out
+        failed, piece = bytearray(len(word) + 1), self.longest(word, place)
         while place < len(word):
-            before = out[-1] if out else ""
-            while at >= 0:
-                stop = place + tries[at]
-                if not failed[stop]:
-                    piece = word[place:stop]
+            while piece:
+                if not failed[place + len(piece)]:
                     fit = fits.get((before, piece))
                     if fit or fit is None and self.compatible(before, piece):
                         break
-                at -= 1
-            if at >= 0:
+                piece = self.shorter(piece)
+            if piece:
                 out.append(piece)
-                kept.append(at)
-                place = stop
-                tries = found.get(place, alone)
-                at = len(tries) - 1
+                before = piece
+                place += len(piece)
+                piece = self.longest(word, place)
             elif out:
                 failed[place] = 1
-                place -= len(out.pop())
-                tries = found.get(place, alone)
-                at = kept.pop() - 1
+                place -= len(before)
+                piece = self.shorter(out.pop())
+                before = out[-1] if out else ""
             else:
                 raise ValueError(f"no encoding of {word[:40]!r}")
         return out
@@ -169,13 +184,15 @@ class PieceCoder:
                 out.append(self.pieces[i].replace(MARK, " "))
         return "".join(out) + raw.decode("utf-8", "replace")
 
-    def marked_words(self, text: str) -> list[str]:
-        """The words of a text, each with the marks before it that stand for spaces."""
-        marked = MARK + text.replace(" ", MARK)
-        return WORDS.findall(marked)
+    def split_words(self, text: str) -> list[str]:
+        """The words of a text without the space before each; of several spaces, all but one stay with the word."""
+        text = text.replace(MARK, " ")
+        if text[0] != " " and text[-1] != " " and "  " not in text:
+            return text.split(" ")
+        return [word[1:] for word in WORDS.findall(" " + text)]
 
     def encode(self, text: str) -> list[int]:
-        return [int(i) for word in self.marked_words(text) for i in self.words[word][0].split(",")] if text else []
+        return [int(i) for word in self.split_words(text) for i in self.words[word][0].split(",")] if text else []
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids that ``encode`` gave; the mark that it set before the text goes."""
@@ -185,20 +202,17 @@ class PieceCoder:
 NEVER = float("inf")
 
 
-class _Words(dict):
-    """Ids, joined by commas, and decoded text of the words met lately."""
+class _Words(Recent):
+    """Ids, joined by commas, and decoded text of words, both without the space before the word."""
 
     def __init__(self, coder: PieceCoder):
+        super().__init__(CACHED_WORDS)
         self.coder = coder
 
-    def __missing__(self, word: str) -> tuple[str, str]:
-        ids = self.coder.encode_word(word)
-        found = ",".join(map(str, ids)), self.coder.decode_word(ids)
-        if len(word) <= LONGEST_CACHED:
-            if len(self) > CACHED_WORDS:
-                self.clear()
-            self[word] = found
-        return found
+    def work_out(self, word: str) -> tuple[str, str]:
+        ids = self.coder.encode_word(MARK + word.replace(" ", MARK))
+        decoded = self.coder.decode_word(ids)[1:]
+        return ",".join(map(str, ids)), word if decoded == word else decoded
 
 
 _coders: dict[str, PieceCoder] = {}
@@ -252,11 +266,11 @@ def piece_digests(docs: DataFrame, model: str, text: str = "text", key: str = "d
                 batch = whole.slice(start, ROWS_AT_ONCE)
                 counts, ids, decoded = [], [], []
                 for value in batch.column(1).to_pylist():
-                    words = list(map(coder.words.__getitem__, coder.marked_words(value))) if value else []
+                    words = list(map(coder.words.__getitem__, coder.split_words(value))) if value else []
                     joined = ",".join([w[0] for w in words]).encode()
                     counts.append(joined.count(b",") + 1 if words else 0)
                     ids.append(hashlib.sha256(joined).hexdigest())
-                    decoded.append(hashlib.sha256("".join([w[1] for w in words])[1:].encode()).hexdigest())
+                    decoded.append(hashlib.sha256(" ".join([w[1] for w in words]).encode()).hexdigest())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
                     ["key", "n_tokens", "ids_sha256", "decoded_sha256"],
