@@ -22,7 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CACHED_WORDS = 500_000
+from fleetgrowth.llm.recent import Recent
+
+CACHED_WORDS = 400_000
 CACHED_PAIRS = 500_000
 CACHED_PREFIXES = 700_000
 LONGEST_CACHED = 64
@@ -41,20 +43,12 @@ def byte_signs(piece: str) -> str:
     return piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_SIGNS)
 
 
-
-class _Words(dict):
-    """Tables of the words met lately; a new one is worked out when it is first asked for."""
+class _Words(Recent):
+    """Tables of words."""
 
     def __init__(self, counter: PrefixCounter):
-        self.counter = counter
-
-    def __missing__(self, word: str) -> bytes:
-        table = self.counter.word_table(word)
-        if len(word) <= LONGEST_CACHED:
-            if len(self) > CACHED_WORDS:
-                self.clear()
-            self[word] = table
-        return table
+        super().__init__(CACHED_WORDS)
+        self.work_out = counter.word_table
 
 
 class PrefixCounter:
