@@ -1,12 +1,16 @@
 """A quality filter by the perplexity of an n-gram model of trusted text.
 
 The model is an interpolated n-gram model with modified Kneser-Ney smoothing
-over symbols: letters, and one symbol each for capitals, digits, spaces, line
-ends, punctuation and so on.  Its counts come from every trusted document, summed
-in shards by Spark; with 32 symbols and four of them in a row the table has at
-most about a million cells whatever the corpus holds, so each task can look up
-whole documents in it.  A document is rejected if its perplexity is above a high
-quantile of the trusted documents of its language.
+over the bytes of UTF-8, five in a row, so all letters of all scripts are told
+apart and the table of counts grows with the trusted text.  No process holds it:
+counts and documents meet in shards by the last two bytes of the context, which
+a run shares with all the shorter ones that it is smoothed by.  To get there,
+documents are cut into slices, and a slice sends each shard its distinct runs
+with the documents they occur in.
+
+Texts fall into folds by their hash, and a text is judged by the trusted texts
+of the other folds.  So trusted documents are as new to the model as any other,
+and limits drawn from them hold for all.
 """
 
 from __future__ import annotations
@@ -15,141 +19,297 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrowth.llm.storage import staged
-
-SYMBOLS = 32
-ORDER = 4
-CELLS = SYMBOLS**ORDER
-TEXT_BYTES_AT_ONCE = 1 << 22
+from fleetgrowth.operators.sizing import checked_broadcast
+
+ORDER = 5
+FOLDS = 4
+SHARD_BITS = 9
+SLICE_BYTES = 1 << 22
+SLICE_ROWS = 1 << 16
+DOC_BITS = 63 - 8 * ORDER
+MERGED_AT = 1 << 20
 TAIL = 0.995
 SLACK = 1.15
 SHORT = 200
 
-#: The symbol of each byte of UTF-8: 1-26 for a-z, then capitals, digits, the space, line ends and controls, punctuation.
-SYMBOL_OF = np.zeros(256, np.uint32)
-SYMBOL_OF[:33] = 30
-SYMBOL_OF[32] = 29
-SYMBOL_OF[33:128] = 31
-SYMBOL_OF[97:123] = np.arange(1, 27)
-SYMBOL_OF[65:91] = 27
-SYMBOL_OF[48:58] = 28
-
-
-def grams_of(data: np.ndarray) -> np.ndarray:
-    """The cell of every run of ``ORDER`` symbols."""
-    symbols = SYMBOL_OF[data]
-    cells = symbols[: len(symbols) - ORDER + 1].copy()
-    for k in range(1, ORDER):
-        cells = cells * np.uint32(SYMBOLS) + symbols[k : len(symbols) - ORDER + 1 + k]
-    return cells
-
-
-def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs of rows with their bytes and the running ends of the texts; each text is led in and out by a line end."""
-    start, size = 0, 0
-    texts = column.to_pylist()
-    for row, text in enumerate(texts):
-        size += len(text or "")
-        if size >= TEXT_BYTES_AT_ONCE or row == len(texts) - 1:
-            parts = [b"\n\n\n" + (t or "").encode() + b"\n" for t in texts[start : row + 1]]
-            yield start, row + 1, np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts)])
-            start, size = row + 1, 0
-
-
-def gram_counts(texts: DataFrame, text: str = "text") -> DataFrame:
-    """``cell`` and ``n``: how often each run of symbols occurs in all the texts."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            for _, _, data, ends in text_slices(batch.column(0)):
-                cells = grams_of(data)
-                inside = np.ones(len(cells), bool)
-                for k in range(1, ORDER):  # runs across two texts do not count
-                    inside[ends[1:-1] - k] = False
-                total += np.bincount(cells[inside], minlength=CELLS)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 
-    return texts.select(text).mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, or doubles, in few bytes."""
+    if numbers.dtype != np.float64:
+        numbers = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+    width = numbers.dtype.itemsize
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, width).T.tobytes()
+    return bytes([width]) + len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    """What ``packed`` was given."""
+    width, size = data[0], int.from_bytes(data[1:9], "little")
+    planes = np.frombuffer(pa.decompress(data[9:], size, "zstd", asbytes=True), np.uint8).reshape(width, -1)
+    numbers = np.ascontiguousarray(planes.T).ravel()
+    return numbers.view(np.float64) if kind is np.float64 else numbers.view(f"<u{width}").astype(kind)
+
 
+def changes(ordered: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start."""
+    return np.flatnonzero(np.concatenate([np.ones(min(len(ordered), 1), bool), ordered[1:] != ordered[:-1]]))
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log probability of the last symbol of each run after the others.
 
-    ``counts`` has an axis for each place in the run.  Shorter runs are counted
-    by the different symbols before them, and each order takes three discounts
-    from how many runs occur once, twice, three and four times.
+def grams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of ``ORDER`` bytes with the number of its text; each text is led in and out by line ends."""
+    parts = [b"\n" * (ORDER - 1) + t + b"\n" for t in texts]
+    data, sizes = np.frombuffer(b"".join(parts), np.uint8), np.array([*map(len, parts)])
+    count = len(data) - ORDER + 1
+    grams = np.zeros(count, np.int64)
+    for k in range(ORDER):
+        grams = (grams << 8) | data[k : k + count]
+    inside = np.ones(count, bool)
+    for k in range(1, ORDER):  # runs across two texts do not count
+        inside[np.cumsum(sizes)[:-1] - k] = False
+    return grams[inside], np.repeat(np.arange(len(texts)), sizes - ORDER + 1)
+
+
+def shard_rows(texts: list[bytes], folds: np.ndarray, trusted: np.ndarray) -> Iterator[tuple[int, list[bytes], list[bytes] | None]]:
+    """For each shard: a slice's runs with the texts they are in, and the counts of the trusted texts by fold.
+
+    The texts must be in the order of their folds.
+    """
+    grams, doc = grams_of(texts)
+    pairs = np.sort((grams << DOC_BITS) | doc)
+    starts = changes(pairs)
+    times = np.diff(np.append(starts, len(pairs)))
+    grams, doc = pairs[starts] >> DOC_BITS, pairs[starts] & ((1 << DOC_BITS) - 1)
+    shards = (((grams >> 8 & 0xFFFF) * 40503 & 0xFFFF) >> (16 - SHARD_BITS)).astype(np.uint16)
+    by = np.argsort(shards, kind="stable")
+    grams, doc, times, shards = grams[by], doc[by], times[by], shards[by]
+    sizes = packed(np.bincount(folds, minlength=FOLDS))
+    edges = changes(shards).tolist()
+    for a, b in zip(edges, [*edges[1:], len(shards)]):
+        own, texts_in, n = grams[a:b], doc[a:b], times[a:b]
+        first = changes(own)
+        each = np.diff(np.append(first, len(own)))
+        steps = np.diff(texts_in, prepend=0)
+        steps[first] = texts_in[first]
+        distinct = own[first]
+        body = [sizes, packed(np.diff(distinct, prepend=0)), packed(each), packed(steps), packed(n)]
+        good = trusted[texts_in]
+        cells = np.repeat(np.arange(len(first)), each)[good] * FOLDS + folds[texts_in[good]]
+        counts = np.bincount(cells, n[good], len(first) * FOLDS).astype(np.int64).reshape(-1, FOLDS)
+        some = counts.any(axis=1)
+        yield int(shards[a]), body, [packed(np.diff(distinct[some], prepend=0)), packed(counts[some].ravel())] if some.any() else None
+
+
+class Counts:
+    """Sums of how often each run occurs in the trusted texts of each fold."""
+
+    def __init__(self):
+        self.grams, self.counts = np.zeros(0, np.int64), np.zeros((0, FOLDS), np.int64)
+        self.new: list[tuple[np.ndarray, np.ndarray]] = []
+        self.waiting = 0
+
+    def add(self, grams: np.ndarray, counts: np.ndarray) -> None:
+        self.new.append((grams, counts))
+        self.waiting += len(grams)
+        if self.waiting > max(MERGED_AT, len(self.grams)):
+            self.merge()
+
+    def merge(self) -> None:
+        grams = np.concatenate([self.grams, *(g for g, _ in self.new)])
+        counts = np.concatenate([self.counts, *(c for _, c in self.new)])
+        order = np.argsort(grams, kind="stable")
+        starts = changes(grams[order])
+        self.grams = grams[order][starts]
+        self.counts = np.add.reduceat(counts[order], starts) if len(starts) else counts
+        self.new, self.waiting = [], 0
+
+    def models(self) -> list[Model]:
+        """For each fold, the model of the trusted texts of all others."""
+        self.merge()
+        others = self.counts.sum(axis=1, keepdims=True) - self.counts
+        return [Model(self.grams[n > 0], n[n > 0]) for n in others.T]
+
+
+class Model:
+    """Chances of a byte after those before it, from the counts of the runs that share their last context bytes.
+
+    Shorter runs are counted by the different bytes before them.  Each order
+    takes three discounts from how many runs occur once, twice, three and four
+    times after the same two bytes; below three bytes all are equally likely.
     """
-    orders = [counts.astype(np.float64)]
-    while orders[-1].ndim > 1:
-        orders.append((orders[-1] > 0).sum(axis=0).astype(np.float64))
-    chance = np.full(counts.shape[-1], 1 / counts.shape[-1])
-    for seen in reversed(orders):
-        n1, n2, n3, n4 = ((seen == k).sum() for k in (1, 2, 3, 4))
-        share = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
-        steps = np.array([0.0, 1 - 2 * share * n2 / max(n1, 1), 2 - 3 * share * n3 / max(n2, 1), 3 - 4 * share * n4 / max(n3, 1)])
-        steps = np.clip(steps, [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
-        taken = steps[np.minimum(seen, 3).astype(np.int64)]
-        total = seen.sum(axis=-1, keepdims=True)
-        with np.errstate(all="ignore"):
-            mixed = (seen - taken) / total + taken.sum(axis=-1, keepdims=True) / total * chance
-        chance = np.where(total > 0, mixed, chance)
-    return np.log(chance)
-
-
-def trusted_model(trusted: DataFrame, text: str = "text") -> np.ndarray:
-    """The model of all trusted texts, as log probabilities by cell."""
-    found = gram_counts(trusted, text).toPandas()  # a row for each cell at most
-    counts = np.zeros(CELLS, np.int64)
-    counts[found["cell"]] = found["n"]
-    return kneser_ney(counts.reshape((SYMBOLS,) * ORDER)).ravel().astype(np.float32)
-
-
-def perplexities(docs: DataFrame, model: np.ndarray, text: str = "text") -> DataFrame:
-    """``docs`` with ``log_perplexity``, the mean over all symbols of the whole text, and ``symbols``."""
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    names = docs.columns
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, grams: np.ndarray, seen: np.ndarray):
+        """``grams`` are distinct and in order."""
+        self.levels = []
+        for size in range(ORDER, 2, -1):
+            starts = changes(grams >> 8)
+            context = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(grams))))
+            _, group = np.unique(grams >> 8 & 0xFFFF, return_inverse=True)
+            n1, n2, n3, n4 = (np.bincount(group[seen == k], minlength=group.max(initial=0) + 1) for k in (1, 2, 3, 4))
+            share = np.where((n1 > 0) & (n2 > 0), n1 / np.maximum(n1 + 2 * n2, 1), 0.5)
+            steps = [1 - 2 * share * n2 / np.maximum(n1, 1), 2 - 3 * share * n3 / np.maximum(n2, 1), 3 - 4 * share * n4 / np.maximum(n3, 1)]
+            steps = np.clip(np.stack(steps), 0.1, [[1], [2], [3]])
+            taken = steps[np.minimum(seen, 3) - 1, group]
+            total = np.bincount(context, seen, len(starts))
+            self.levels.append((grams, (seen - taken) / total[context], grams[starts] >> 8, np.bincount(context, taken, len(starts)) / total))
+            grams, seen = np.unique(grams & ((1 << 8 * (size - 1)) - 1), return_counts=True)
+
+    def log_chances(self, grams: np.ndarray) -> np.ndarray:
+        """Log probability of the last byte of each run after the others."""
+        chance = np.full(len(grams), 1 / 256)
+        for size, (known, share, contexts, left) in enumerate(reversed(self.levels), 3):
+            own = grams & ((1 << 8 * size) - 1)
+            chance = found(known, share, own, 0.0) + found(contexts, left, own >> 8, 1.0) * chance
+        return np.log(chance)
+
+
+def found(keys: np.ndarray, values: np.ndarray, asked: np.ndarray, other: float) -> np.ndarray:
+    """The values of the keys asked for, and ``other`` for those that are not among ``keys``."""
+    if not len(keys):
+        return np.full(len(asked), other)
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    return np.where(keys[at] == asked, values[at], other)
+
+
+def log_sums(body: list[bytes], models: list[Model]) -> np.ndarray:
+    """What a shard's runs add to the negative log probability of each text of a slice."""
+    sizes, distinct, each, steps, times = map(unpacked, body)
+    grams = np.cumsum(distinct)
+    first = np.cumsum(each) - each
+    doc = np.cumsum(steps)
+    doc -= np.repeat(doc[first] - steps[first], each)
+    fold = np.repeat(np.arange(FOLDS), sizes)[doc]
+    logs = np.stack([m.log_chances(grams) if n else np.zeros(len(grams)) for m, n in zip(models, sizes)])
+    return np.bincount(doc, -logs[fold, np.repeat(np.arange(len(grams)), each)] * times, int(sizes.sum()))
+
+
+def perplexities(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The columns of ``docs`` but the text, with ``symbols`` and ``log_perplexity``, the mean over the whole text.
+
+    ``docs`` has a column ``trusted``, which says whose texts the model is made of.
+    """
+    names = [c for c in docs.columns if c != text]
+    row = F.struct(*[F.col(f"`{c}`") for c in names], (F.octet_length(F.coalesce(text, F.lit(""))) + 1).cast("long").alias("symbols"))
+    fold = F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(FOLDS)).cast("int")
+    rows = docs.select(row.alias("row"), F.coalesce(text, F.lit("")).alias("text"), "trusted", fold.alias("fold"))
+    kind = rows.schema["row"].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            means, sizes = [], []
-            for _, _, data, ends in text_slices(batch.column(names.index(text))):
-                sums = np.concatenate([[0.0], np.cumsum(shared.value[grams_of(data)], dtype=np.float64)])
-                length = np.diff(ends) - ORDER + 1
-                means.append(-(sums[ends[1:] - ORDER + 1] - sums[ends[:-1]]) / length)
-                sizes.append(length)
-            kept = [batch.column(k) for k, n in enumerate(names) if n != text]
-            yield pa.RecordBatch.from_arrays(
-                [*kept, pa.array(np.concatenate(means)), pa.array(np.concatenate(sizes))],
-                [*(n for n in names if n != text), "log_perplexity", "symbols"],
-            )
+            ends = np.cumsum(batch.column(0).field("symbols").to_numpy())
+            start = 0
+            while start < batch.num_rows:
+                before = ends[start - 1] if start else 0
+                stop = min(max(int(np.searchsorted(ends, before + SLICE_BYTES)), start + 1), start + SLICE_ROWS, batch.num_rows)
+                own = batch.slice(start, stop - start)
+                own = own.take(pa.array(np.argsort(own.column(3).to_numpy(), kind="stable")))
+                start, number = stop, number + 1
+                texts = [t.encode() for t in own.column(1).to_pylist()]
+                shards, slices, bodies = [number % (1 << SHARD_BITS)], [number], [None]
+                for shard, body, counts in shard_rows(texts, own.column(3).to_numpy(), own.column(2).to_numpy(zero_copy_only=False)):
+                    for at, parts in ((number, body), (-1, counts)):
+                        if parts:
+                            shards.append(shard)
+                            slices.append(at)
+                            bodies.append(parts)
+                lists = pa.ListArray.from_arrays(pa.array([0] + [own.num_rows] * len(shards), pa.int32()), own.column(0))
+                columns = [pa.array(shards, pa.int32()), pa.array(slices, pa.int64()), pa.array(bodies, pa.list_(pa.binary())), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["shard", "slice", "body", "rows"])
 
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[int, Counts] = {}
+        models: dict[int, list[Model]] = {}
+        last, sums = -1, None
+        for batch in batches:
+            slices, out = [], []
+            for shard, at, body in zip(*(batch.column(k).to_pylist() for k in range(3))):
+                if body is None:
+                    continue
+                if at < 0:
+                    grams, n = map(unpacked, body)
+                    counts.setdefault(shard, Counts()).add(np.cumsum(grams), n.reshape(-1, FOLDS))
+                    continue
+                if shard not in models:
+                    models[shard] = counts.pop(shard, Counts()).models()
+                if at != last and sums is not None:
+                    slices.append(last)
+                    out.append(packed(sums))
+                    sums = None
+                more = log_sums(body, models[shard])
+                last, sums = at, more if sums is None else sums + more
+            yield sums_of(slices, out, batch)
+        if sums is not None:
+            yield sums_of([last], [packed(sums)], batch.slice(0, 0))
+
+    def sums_of(slices: list[int], out: list[bytes], batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The sums of slices, and the rows that came with ``batch``."""
+        with_rows = batch.filter(batch.column(2).is_null())
+        lists = with_rows.column(3)
+        nothing = pa.nulls(len(out), lists.type)
+        columns = [
+            pa.concat_arrays([with_rows.column(1), pa.array(slices, pa.int64())]),
+            pa.concat_arrays([pa.nulls(len(lists), pa.binary()), pa.array(out, pa.binary())]),
+            pa.concat_arrays([lists, nothing]),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["slice", "sums", "rows"])
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, sums, own = None, 0.0, None
+        for batch in batches:
+            for k, (at, part) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())):
+                if at != last and own is not None:
+                    yield means(own, sums)
+                if at != last:
+                    last, sums, own = at, 0.0, None
+                if part is None:
+                    own = batch.column(2)[k].values
+                else:
+                    sums = sums + unpacked(part, np.float64)
+        if own is not None:
+            yield means(own, sums)
+
+    def means(own: pa.StructArray, sums: np.ndarray) -> pa.RecordBatch:
+        columns = own.flatten()
+        return pa.RecordBatch.from_arrays([*columns, pa.array(sums / columns[-1].to_numpy())], [*names, "symbols", "log_perplexity"])
+
+    pieces = rows.mapInArrow(cut, f"shard int, slice long, body array<binary>, rows array<{kind}>")
+    pieces = pieces.repartition("shard").sortWithinPartitions("slice", "shard")
+    sums = pieces.mapInArrow(scored, f"slice long, sums binary, rows array<{kind}>")
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text]
-    return docs.mapInArrow(scored, ", ".join([*fields, "log_perplexity double, symbols long"]))
+    return sums.repartition("slice").sortWithinPartitions("slice", "sums").mapInArrow(joined, ", ".join([*fields, "symbols long, log_perplexity double"]))
 
 
-def thresholds(scores: DataFrame, trusted: DataFrame, key: str = "doc_id", lang: str = "lang") -> DataFrame:
-    """``lang`` and its ``threshold``: a high quantile of the trusted documents' log perplexity, with some slack.
+def thresholds(scores: DataFrame) -> DataFrame:
+    """``of lang`` and its ``threshold``: a high quantile of the trusted documents' log perplexity, with some slack.
 
     Languages with fewer than ``SHORT`` trusted documents, and null, have the quantile of all.
     """
-    known = scores.join(trusted.select(key).distinct(), key)
+    known = scores.where("trusted")
     tail = (F.percentile_approx("log_perplexity", TAIL, 10_000) * SLACK).alias("threshold")
     common = known.agg(tail.alias("common"))
-    own = known.groupBy(F.col(lang).alias("own lang")).agg(tail, F.count("*").alias("n")).where(F.col("n") >= SHORT)
-    languages = scores.select(lang).distinct()
+    own = known.groupBy(F.col("lang").alias("own lang")).agg(tail, F.count("*").alias("n")).where(F.col("n") >= SHORT)
     return (
-        languages.join(own, F.col(lang) == F.col("own lang"), "left")
+        scores.select("lang").distinct().join(own, F.col("lang") == F.col("own lang"), "left")
         .join(F.broadcast(common))  # one row
-        .select(F.col(lang).alias("of lang"), F.coalesce("threshold", "common").alias("threshold"))
+        .select(F.col("lang").alias("of lang"), F.coalesce("threshold", "common").alias("threshold"))
     )
 
 
+def _judged(docs: DataFrame, labels: DataFrame, own: Column, text: str, key: str, lang: str) -> DataFrame:
+    """``own``, ``lang``, ``log_perplexity``, ``threshold`` and ``kept`` of every row."""
+    good = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select(F.col("doc_id").alias("good")).distinct()
+    rows = docs.select(own.alias("own"), F.col(lang).alias("lang"), F.col(text).alias("text"), F.col(key).alias("key"))
+    rows = rows.join(checked_broadcast(good)[0], F.col("key") == F.col("good"), "left")
+    scores = staged(perplexities(rows.select("own", "lang", "text", F.col("good").isNotNull().alias("trusted"))), "quality")
+    judged = scores.join(F.broadcast(thresholds(scores)), F.col("lang").eqNullSafe(F.col("of lang")), "left")
+    return judged.withColumn("kept", F.coalesce(F.col("log_perplexity") <= F.col("threshold"), F.lit(True)))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", lang: str = "lang") -> DataFrame:
     """``key``, ``lang``, ``log_perplexity``, ``threshold`` and ``kept`` of every row of ``docs``.
 
@@ -157,23 +317,18 @@ def quality_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     Null texts count as empty.  Without trusted documents everything is kept.
     Null and repeated keys keep a row each.
     """
-    trusted = labels.where("quality = 1 and toxic = 0").select(F.col("doc_id").alias(key))
-    model = trusted_model(docs.select(key, text).join(trusted, key, "left_semi"), text)
-    scores = staged(perplexities(docs.select(key, lang, text), model, text), "quality")
-    return _judged(scores, thresholds(scores, trusted, key, lang), lang).select(key, lang, "log_perplexity", "threshold", "kept")
-
-
-def _judged(scores: DataFrame, limits: DataFrame, lang: str) -> DataFrame:
-    joined = scores.join(F.broadcast(limits), F.col(lang).eqNullSafe(F.col("of lang")), "left")
-    return joined.withColumn("kept", F.coalesce(F.col("log_perplexity") <= F.col("threshold"), F.lit(True)))
+    judged = _judged(docs, labels, F.col(key), text, key, lang)
+    return judged.select(F.col("own").alias(key), F.col("lang").alias(lang), "log_perplexity", "threshold", "kept")
 
 
 def fluent_documents(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", lang: str = "lang") -> DataFrame:
-    """The rows of ``docs`` that ``quality_scores`` keeps, with all their columns."""
-    trusted = labels.where("quality = 1 and toxic = 0").select(F.col("doc_id").alias(key))
-    model = trusted_model(docs.select(key, text).join(trusted, key, "left_semi"), text)
-    scores = staged(perplexities(docs.select(key, lang, text), model, text), "quality")
-    limits = staged(thresholds(scores, trusted, key, lang), "quality")
+    """The rows of ``docs`` that ``quality_scores`` keeps, with all their columns.
+
+    Rows with the same text and language are judged alike, so the digest of the text finds those to drop.
+    """
+    digest = F.sha2(F.coalesce(text, F.lit("")), 256)
+    dropped = _judged(docs, labels, digest, text, key, lang).where("not kept").select("own", "lang").distinct()
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    rows = perplexities(docs.select(row.alias("row"), F.col(lang).alias("own"), F.col(text).alias("body")), model, "body")
-    return _judged(rows, limits, "own").where("kept").select("row.*")
+    rows = docs.select(row.alias("row"), digest.alias("digest"), F.col(lang).alias("in lang"))
+    same = (F.col("digest") == F.col("own")) & F.col("in lang").eqNullSafe(F.col("lang"))
+    return rows.join(dropped, same, "left_anti").select("row.*")

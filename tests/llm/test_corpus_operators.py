@@ -197,8 +197,11 @@ def test_shards_are_exact_and_rows_whole(docs):
 
 
 def test_model_is_a_distribution_and_rejects_junk(spark, docs, labels):
-    model = fluency.trusted_model(docs.select("text").where("doc_id between 14 and 33"))
-    assert np.allclose(np.exp(model.reshape(-1, fluency.SYMBOLS).astype(float)).sum(axis=1), 1, atol=1e-4)
+    bodies = [(r.text or "").encode() for r in docs.where("doc_id between 14 and 33").collect()]
+    grams, seen = np.unique(fluency.grams_of(bodies)[0], return_counts=True)
+    model, after = fluency.Model(grams, seen), np.arange(256)
+    contexts = [*np.unique(grams >> 8).tolist(), *(int.from_bytes(c, "big") for c in (b"zzar", b"zzzz"))]
+    assert np.allclose([np.exp(model.log_chances((c << 8) | after)).sum() for c in contexts], 1)
     junk = spark.createDataFrame([(900, "QX#7||ZK%%9 " * 40, "en", *range(len(EXTRA)))], SCHEMA)
     rows = fluency.quality_scores(docs.unionByName(junk), labels).collect()
     assert len(rows) == docs.count() + 1
@@ -208,6 +211,15 @@ def test_model_is_a_distribution_and_rejects_junk(spark, docs, labels):
     assert fluency.fluent_documents(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_model_tells_accented_letters_apart(spark):
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices(["été", "où", "forêt", "élan", "pré"], k=60)) for _ in range(60)]
+    rows = [(i, t, "fr") for i, t in enumerate([*texts, texts[0].translate(str.maketrans("éùê", "øßж"))])]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int")
+    found = {r.doc_id: r for r in fluency.quality_scores(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels).collect()}
+    assert found[60].log_perplexity > 2 * found[0].log_perplexity and found[0].kept and not found[60].kept
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60) if i != 30], "a long, b long")
     assert {r.node: r.component for r in components(links).collect()} == {i: 0 if i <= 30 else 31 for i in range(61)}
