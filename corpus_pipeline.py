@@ -15,7 +15,7 @@ from fleetgrowth.llm.storage import corpus_table, share_library, staged
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents whose perplexity is too high for their language."""
+    """Drop the documents that are too odd or too repetitive for their language."""
     share_library(spark)
     return fluency.fluent_documents(docs, corpus_table(spark, folder, "labels"))
 

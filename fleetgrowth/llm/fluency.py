@@ -11,6 +11,12 @@ with the documents they occur in.
 Texts fall into folds by their hash, and a text is judged by the trusted texts
 of the other folds.  So trusted documents are as new to the model as any other,
 and limits drawn from them hold for all.
+
+Text that repeats ordinary words is no surprise to the model.  What gives it away
+is ``novelty``: how many different runs it has for its length.  That is counted
+in windows of equal size, since long texts repeat more runs than short ones.  A
+document is kept if its perplexity is below a high quantile of the trusted
+documents of its language, and its novelty above a low one.
 """
 
 from __future__ import annotations
@@ -31,10 +37,10 @@ FOLDS = 4
 SHARD_BITS = 9
 SLICE_BYTES = 1 << 22
 SLICE_ROWS = 1 << 16
-DOC_BITS = 63 - 8 * ORDER
+WINDOW_BITS = 63 - 8 * ORDER
 MERGED_AT = 1 << 20
-TAIL = 0.995
-SLACK = 1.15
+WINDOW = 4096
+TAIL = 0.005
 SHORT = 200
 
 
@@ -60,8 +66,11 @@ def changes(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([np.ones(min(len(ordered), 1), bool), ordered[1:] != ordered[:-1]]))
 
 
-def grams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every run of ``ORDER`` bytes with the number of its text; each text is led in and out by line ends."""
+def grams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every run of ``ORDER`` bytes with the number of its window, and the windows of each text.
+
+    Each text is led in and out by line ends, and its last window may be shorter.
+    """
     parts = [b"\n" * (ORDER - 1) + t + b"\n" for t in texts]
     data, sizes = np.frombuffer(b"".join(parts), np.uint8), np.array([*map(len, parts)])
     count = len(data) - ORDER + 1
@@ -71,34 +80,38 @@ def grams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     inside = np.ones(count, bool)
     for k in range(1, ORDER):  # runs across two texts do not count
         inside[np.cumsum(sizes)[:-1] - k] = False
-    return grams[inside], np.repeat(np.arange(len(texts)), sizes - ORDER + 1)
+    symbols = sizes - ORDER + 1
+    windows = -(-symbols // WINDOW)
+    place = np.arange(symbols.sum()) - np.repeat(np.cumsum(symbols) - symbols, symbols)
+    return grams[inside], np.repeat(np.cumsum(windows) - windows, symbols) + place // WINDOW, windows
 
 
 def shard_rows(texts: list[bytes], folds: np.ndarray, trusted: np.ndarray) -> Iterator[tuple[int, list[bytes], list[bytes] | None]]:
-    """For each shard: a slice's runs with the texts they are in, and the counts of the trusted texts by fold.
+    """For each shard: a slice's runs with the windows they are in, and the counts of the trusted texts by fold.
 
     The texts must be in the order of their folds.
     """
-    grams, doc = grams_of(texts)
-    pairs = np.sort((grams << DOC_BITS) | doc)
+    grams, window, windows = grams_of(texts)
+    folds, trusted = np.repeat(folds, windows), np.repeat(trusted, windows)
+    pairs = np.sort((grams << WINDOW_BITS) | window)
     starts = changes(pairs)
     times = np.diff(np.append(starts, len(pairs)))
-    grams, doc = pairs[starts] >> DOC_BITS, pairs[starts] & ((1 << DOC_BITS) - 1)
+    grams, window = pairs[starts] >> WINDOW_BITS, pairs[starts] & ((1 << WINDOW_BITS) - 1)
     shards = (((grams >> 8 & 0xFFFF) * 40503 & 0xFFFF) >> (16 - SHARD_BITS)).astype(np.uint16)
     by = np.argsort(shards, kind="stable")
-    grams, doc, times, shards = grams[by], doc[by], times[by], shards[by]
+    grams, window, times, shards = grams[by], window[by], times[by], shards[by]
     sizes = packed(np.bincount(folds, minlength=FOLDS))
     edges = changes(shards).tolist()
     for a, b in zip(edges, [*edges[1:], len(shards)]):
-        own, texts_in, n = grams[a:b], doc[a:b], times[a:b]
+        own, places, n = grams[a:b], window[a:b], times[a:b]
         first = changes(own)
         each = np.diff(np.append(first, len(own)))
-        steps = np.diff(texts_in, prepend=0)
-        steps[first] = texts_in[first]
+        steps = np.diff(places, prepend=0)
+        steps[first] = places[first]
         distinct = own[first]
         body = [sizes, packed(np.diff(distinct, prepend=0)), packed(each), packed(steps), packed(n)]
-        good = trusted[texts_in]
-        cells = np.repeat(np.arange(len(first)), each)[good] * FOLDS + folds[texts_in[good]]
+        good = trusted[places]
+        cells = np.repeat(np.arange(len(first)), each)[good] * FOLDS + folds[places[good]]
         counts = np.bincount(cells, n[good], len(first) * FOLDS).astype(np.int64).reshape(-1, FOLDS)
         some = counts.any(axis=1)
         yield int(shards[a]), body, [packed(np.diff(distinct[some], prepend=0)), packed(counts[some].ravel())] if some.any() else None
@@ -175,20 +188,22 @@ def found(keys: np.ndarray, values: np.ndarray, asked: np.ndarray, other: float)
     return np.where(keys[at] == asked, values[at], other)
 
 
-def log_sums(body: list[bytes], models: list[Model]) -> np.ndarray:
-    """What a shard's runs add to the negative log probability of each text of a slice."""
+def window_sums(body: list[bytes], models: list[Model]) -> np.ndarray:
+    """For each window of a slice, what a shard's runs add to its negative log probability and to its different runs."""
     sizes, distinct, each, steps, times = map(unpacked, body)
     grams = np.cumsum(distinct)
     first = np.cumsum(each) - each
-    doc = np.cumsum(steps)
-    doc -= np.repeat(doc[first] - steps[first], each)
-    fold = np.repeat(np.arange(FOLDS), sizes)[doc]
+    window = np.cumsum(steps)
+    window -= np.repeat(window[first] - steps[first], each)
+    fold = np.repeat(np.arange(FOLDS), sizes)[window]
     logs = np.stack([m.log_chances(grams) if n else np.zeros(len(grams)) for m, n in zip(models, sizes)])
-    return np.bincount(doc, -logs[fold, np.repeat(np.arange(len(grams)), each)] * times, int(sizes.sum()))
+    surprise = -logs[fold, np.repeat(np.arange(len(grams)), each)] * times
+    count = int(sizes.sum())
+    return np.concatenate([np.bincount(window, surprise, count), np.bincount(window, minlength=count)])
 
 
 def perplexities(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The columns of ``docs`` but the text, with ``symbols`` and ``log_perplexity``, the mean over the whole text.
+    """The columns of ``docs`` but the text, with ``symbols``, ``log_perplexity`` and ``novelty``, means over the whole text.
 
     ``docs`` has a column ``trusted``, which says whose texts the model is made of.
     """
@@ -240,7 +255,7 @@ def perplexities(docs: DataFrame, text: str = "text") -> DataFrame:
                     slices.append(last)
                     out.append(packed(sums))
                     sums = None
-                more = log_sums(body, models[shard])
+                more = window_sums(body, models[shard])
                 last, sums = at, more if sums is None else sums + more
             yield sums_of(slices, out, batch)
         if sums is not None:
@@ -275,50 +290,54 @@ def perplexities(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def means(own: pa.StructArray, sums: np.ndarray) -> pa.RecordBatch:
         columns = own.flatten()
-        return pa.RecordBatch.from_arrays([*columns, pa.array(sums / columns[-1].to_numpy())], [*names, "symbols", "log_perplexity"])
+        symbols = columns[-1].to_numpy()
+        windows = -(-symbols // WINDOW)
+        found = np.add.reduceat(sums.reshape(2, -1), np.cumsum(windows) - windows, axis=1) / symbols
+        return pa.RecordBatch.from_arrays([*columns, *map(pa.array, found)], [*names, "symbols", "log_perplexity", "novelty"])
 
     pieces = rows.mapInArrow(cut, f"shard int, slice long, body array<binary>, rows array<{kind}>")
     pieces = pieces.repartition("shard").sortWithinPartitions("slice", "shard")
     sums = pieces.mapInArrow(scored, f"slice long, sums binary, rows array<{kind}>")
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text]
-    return sums.repartition("slice").sortWithinPartitions("slice", "sums").mapInArrow(joined, ", ".join([*fields, "symbols long, log_perplexity double"]))
+    return sums.repartition("slice").sortWithinPartitions("slice", "sums").mapInArrow(joined, ", ".join([*fields, "symbols long, log_perplexity double, novelty double"]))
 
 
 def thresholds(scores: DataFrame) -> DataFrame:
-    """``of lang`` and its ``threshold``: a high quantile of the trusted documents' log perplexity, with some slack.
+    """``of lang``, its ``threshold`` for the log perplexity and its ``least_novelty``: quantiles of the trusted documents.
 
-    Languages with fewer than ``SHORT`` trusted documents, and null, have the quantile of all.
+    Languages with fewer than ``SHORT`` trusted documents, and null, have the quantiles of all.
     """
     known = scores.where("trusted")
-    tail = (F.percentile_approx("log_perplexity", TAIL, 10_000) * SLACK).alias("threshold")
-    common = known.agg(tail.alias("common"))
-    own = known.groupBy(F.col("lang").alias("own lang")).agg(tail, F.count("*").alias("n")).where(F.col("n") >= SHORT)
+    high, low = F.percentile_approx("log_perplexity", 1 - TAIL, 10_000), F.percentile_approx("novelty", TAIL, 10_000)
+    common = known.agg(high.alias("common high"), low.alias("common low"))
+    own = known.groupBy(F.col("lang").alias("own lang")).agg(high.alias("high"), low.alias("low"), F.count("*").alias("n")).where(F.col("n") >= SHORT)
     return (
         scores.select("lang").distinct().join(own, F.col("lang") == F.col("own lang"), "left")
         .join(F.broadcast(common))  # one row
-        .select(F.col("lang").alias("of lang"), F.coalesce("threshold", "common").alias("threshold"))
+        .select(F.col("lang").alias("of lang"), F.coalesce("high", "common high").alias("threshold"), F.coalesce("low", "common low").alias("least_novelty"))
     )
 
 
 def _judged(docs: DataFrame, labels: DataFrame, own: Column, text: str, key: str, lang: str) -> DataFrame:
-    """``own``, ``lang``, ``log_perplexity``, ``threshold`` and ``kept`` of every row."""
+    """``own``, ``lang``, the scores with their limits, and ``kept`` of every row."""
     good = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select(F.col("doc_id").alias("good")).distinct()
     rows = docs.select(own.alias("own"), F.col(lang).alias("lang"), F.col(text).alias("text"), F.col(key).alias("key"))
     rows = rows.join(checked_broadcast(good)[0], F.col("key") == F.col("good"), "left")
     scores = staged(perplexities(rows.select("own", "lang", "text", F.col("good").isNotNull().alias("trusted"))), "quality")
     judged = scores.join(F.broadcast(thresholds(scores)), F.col("lang").eqNullSafe(F.col("of lang")), "left")
-    return judged.withColumn("kept", F.coalesce(F.col("log_perplexity") <= F.col("threshold"), F.lit(True)))
+    fluent = (F.col("log_perplexity") <= F.col("threshold")) & (F.col("novelty") >= F.col("least_novelty"))
+    return judged.withColumn("kept", F.coalesce(fluent, F.lit(True)))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", lang: str = "lang") -> DataFrame:
-    """``key``, ``lang``, ``log_perplexity``, ``threshold`` and ``kept`` of every row of ``docs``.
+    """``key``, ``lang``, the two scores, each before its limit, and ``kept`` of every row of ``docs``.
 
     Trusted are the documents whose label has ``quality`` 1 and ``toxic`` 0.
     Null texts count as empty.  Without trusted documents everything is kept.
     Null and repeated keys keep a row each.
     """
     judged = _judged(docs, labels, F.col(key), text, key, lang)
-    return judged.select(F.col("own").alias(key), F.col("lang").alias(lang), "log_perplexity", "threshold", "kept")
+    return judged.select(F.col("own").alias(key), F.col("lang").alias(lang), "log_perplexity", "threshold", "novelty", "least_novelty", "kept")
 
 
 def fluent_documents(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", lang: str = "lang") -> DataFrame:

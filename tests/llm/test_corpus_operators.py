@@ -17,6 +17,7 @@ import pytest
 from fleetgrowth.llm import embeddings, exact_copies, fluency, packing, pieces, repeats, sharding, simhash, warc
 from fleetgrowth.llm.components import components, smallest_of
 from fleetgrowth.llm.token_counts import PrefixCounter, prefix_token_counts, text_within, tokens_up_to, total_tokens
+from snapshot_rows import data_root
 
 #: Column names that the operators might use themselves.
 EXTRA = ["row", "key", "digest", "number", "spans", "size", "shard", "slot", "own", "label", "offset", "fingerprint"]
@@ -220,6 +221,14 @@ def test_model_tells_accented_letters_apart(spark):
     assert found[60].log_perplexity > 2 * found[0].log_perplexity and found[0].kept and not found[60].kept
 
 
+def test_junk_goes_and_clean_text_stays_beyond_the_known_labels(spark):
+    docs, labels = (spark.read.parquet(os.path.join(data_root(), "sf0.1", f"{name}.parquet")) for name in ("documents", "labels"))
+    known = labels.where("doc_id % 3 > 0")
+    scores = fluency.quality_scores(docs, known).join(labels.where("doc_id % 3 = 0"), "doc_id")
+    kept = {q: [r.kept for r in scores.where(f"quality = {q}").collect()] for q in (0, 1)}
+    assert np.mean(kept[0]) <= 0.05 and np.mean(kept[1]) >= 0.95
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60) if i != 30], "a long, b long")
     assert {r.node: r.component for r in components(links).collect()} == {i: 0 if i <= 30 else 31 for i in range(61)}
