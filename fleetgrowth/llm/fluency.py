@@ -41,7 +41,7 @@ WINDOW_BITS = 63 - 8 * ORDER
 MERGED_AT = 1 << 20
 WINDOW = 4096
 TAIL = 0.005
-SHORT = 200
+COMMON_WEIGHT = 200
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -305,16 +305,19 @@ def perplexities(docs: DataFrame, text: str = "text") -> DataFrame:
 def thresholds(scores: DataFrame) -> DataFrame:
     """``of lang``, its ``threshold`` for the log perplexity and its ``least_novelty``: quantiles of the trusted documents.
 
-    Languages with fewer than ``SHORT`` trusted documents, and null, have the quantiles of all.
+    A language's own quantiles weigh as much as it has trusted documents, and those of all languages
+    together as much as ``COMMON_WEIGHT`` documents.  Null has the latter alone.
     """
     known = scores.where("trusted")
     high, low = F.percentile_approx("log_perplexity", 1 - TAIL, 10_000), F.percentile_approx("novelty", TAIL, 10_000)
     common = known.agg(high.alias("common high"), low.alias("common low"))
-    own = known.groupBy(F.col("lang").alias("own lang")).agg(high.alias("high"), low.alias("low"), F.count("*").alias("n")).where(F.col("n") >= SHORT)
+    own = known.groupBy(F.col("lang").alias("own lang")).agg(high.alias("high"), low.alias("low"), F.count("*").alias("n"))
+    weight = F.col("n") / (F.col("n") + COMMON_WEIGHT)
+    drawn = lambda kind: F.coalesce(weight * F.col(kind) + (1 - weight) * F.col(f"common {kind}"), f"common {kind}")
     return (
         scores.select("lang").distinct().join(own, F.col("lang") == F.col("own lang"), "left")
         .join(F.broadcast(common))  # one row
-        .select(F.col("lang").alias("of lang"), F.coalesce("high", "common high").alias("threshold"), F.coalesce("low", "common low").alias("least_novelty"))
+        .select(F.col("lang").alias("of lang"), drawn("high").alias("threshold"), drawn("low").alias("least_novelty"))
     )
 
 

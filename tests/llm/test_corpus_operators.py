@@ -229,6 +229,17 @@ def test_junk_goes_and_clean_text_stays_beyond_the_known_labels(spark):
     assert np.mean(kept[0]) <= 0.05 and np.mean(kept[1]) >= 0.95
 
 
+def test_limits_of_a_language_change_smoothly_with_its_documents(spark):
+    found = []
+    for n in (1, 199, 200, 20_000):
+        rows = [("en", 1.0, 0.5, True)] * 20_000 + [("fr", 2.0, 0.25, True)] * n + [(None, 1.0, 0.5, False)]
+        scores = spark.createDataFrame(rows, "lang string, log_perplexity double, novelty double, trusted boolean")
+        limits = {r["of lang"]: r for r in fluency.thresholds(scores).collect()}
+        assert limits["en"].threshold <= limits["fr"].threshold and limits[None].threshold in (1.0, 2.0)
+        found.append((limits["fr"].threshold, limits["fr"].least_novelty))
+    assert abs(found[1][0] - found[2][0]) < 0.01 and abs(found[1][1] - found[2][1]) < 0.01
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60) if i != 30], "a long, b long")
     assert {r.node: r.component for r in components(links).collect()} == {i: 0 if i <= 30 else 31 for i in range(61)}
