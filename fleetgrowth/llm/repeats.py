@@ -179,11 +179,12 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
     if there are none.  Strings do not cross texts, and null is an empty text.
     An anchor with more than ``wide`` different surroundings is not indexed in
     one piece: its passages are compared one by one through their digests.
-    ``docs`` must give the same rows in the same order when read again, as
-    files do.
+    Rows are numbered once and stored with their numbers, so ``docs`` may give
+    them in another order when read again.
     """
-    row = F.struct(F.lit(0).alias(""), *[F.col(f"`{c}`") for c in docs.columns if c != text])
+    row = F.struct(F.lit(0).alias(" "), *[F.col(f"`{c}`") for c in docs.columns if c != text])
     texts = docs.select(F.monotonically_increasing_id().alias("number"), row.alias("row"), F.col(text).alias("text"))
+    texts = staged(texts, "repeats", "zstd")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest

@@ -31,7 +31,7 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def staged(df: DataFrame, job: str) -> DataFrame:
+def staged(df: DataFrame, job: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
 
     The copy ends the lineage: a lost executor costs a reread, not the steps
@@ -39,5 +39,5 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_run_folder(spark, job)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression=codec)
     return spark.read.schema(df.schema).parquet(folder)

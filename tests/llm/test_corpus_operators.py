@@ -6,6 +6,7 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -240,6 +241,36 @@ def test_limits_of_a_language_change_smoothly_with_its_documents(spark):
     assert abs(found[1][0] - found[2][0]) < 0.01 and abs(found[1][1] - found[2][1]) < 0.01
 
 
+@pytest.fixture
+def split_anew(spark, monkeypatch):
+    """Splits files otherwise after every stored table and every call, as when workers come or go."""
+    sizes, setting = itertools.cycle(["1k", "128m", "3k"]), "spark.sql.files.maxPartitionBytes"
+    before, store = spark.conf.get(setting), repeats.staged
+    change = lambda: spark.conf.set(setting, next(sizes))
+
+    def staged(*args):
+        out = store(*args)
+        change()
+        return out
+
+    for module in (repeats, embeddings, sharding):
+        monkeypatch.setattr(module, "staged", staged)
+    yield change
+    spark.conf.set(setting, before)
+
+
+def test_passages_are_cut_from_their_own_texts_however_files_are_split(spark, split_anew, tmp_path):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefghij", k=12))
+    shared = " ".join(word() for _ in range(50))
+    rows = [(i, " ".join(word() for _ in range(40)) + (shared if i % 7 == 0 else "")) for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(5).write.parquet(str(tmp_path / "docs"))
+    found = repeats.removal_report(spark.read.parquet(str(tmp_path / "docs")))
+    split_anew()
+    removed = {r.doc_id: r.n_removed for r in found.collect()}  # letters before the passage may be equal too
+    assert all(n >= len(shared) if i % 7 == 0 else n == 0 for i, n in removed.items()) and len(removed) == 300
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60) if i != 30], "a long, b long")
     assert {r.node: r.component for r in components(links).collect()} == {i: 0 if i <= 30 else 31 for i in range(61)}
