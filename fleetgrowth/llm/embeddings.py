@@ -133,7 +133,7 @@ def near_vectors(
     rows = staged(vectors.select(F.col(key).alias("key"), F.col(vector).alias("vector"), F.col(label).alias("label")), "vectors")
     usable = rows.where("vector is not null and label is not null")
     copies = usable.groupBy("label", "vector").agg(F.min("key").alias("first"), F.count("*").alias("size"))
-    copies = staged(copies, "vectors").withColumn("item", F.monotonically_increasing_id())
+    copies = staged(copies.withColumn("item", F.monotonically_increasing_id()), "vectors")  # numbered once, for all reads
     widths = copies.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     width = widths["width"] if widths else 0
     most = copies.groupBy("label").count().agg(F.max("count")).first()[0] or 0

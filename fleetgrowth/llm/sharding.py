@@ -9,7 +9,9 @@ sizes are exact.
 
 No process holds the matrix.  The partitions form a binary tree, and the counts
 of a node are split between its halves with a seed that the node's range gives,
-so each task works out its own line from the partition sizes alone.
+so each task works out its own line from the partition sizes alone.  A row's
+partition and place are stored with it, so it does not matter how later reads
+are split.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from fleetgrowth.llm.storage import staged
 
 BLOCK_ROWS = 1_000_000
 LARGEST_DRAW = 1_000_000_000
+PLACE_BITS = 33  # of monotonically_increasing_id, below the partition
 
 
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) -> int:
@@ -76,8 +79,8 @@ def shuffled_shards(rows: DataFrame, shards: int = 16, seed: int = 0, block_rows
     rows = rows.drop("shard", "slot")
     names = rows.columns
     row = F.struct(*[F.col(f"`{c}`") for c in names])
-    rows = staged(rows.select(row.alias("row")), "sharding")
-    sizes = {r[0]: r[1] for r in rows.groupBy(F.spark_partition_id()).count().collect()}
+    rows = staged(rows.select(row.alias("row"), F.monotonically_increasing_id().alias("number")), "sharding")
+    sizes = {r[0]: r[1] for r in rows.groupBy(F.shiftright("number", PLACE_BITS)).count().collect()}
     parts = max(sizes, default=-1) + 1
     part_ends = np.cumsum([0, *(sizes.get(p, 0) for p in range(parts))])
     total = int(part_ends[-1])
@@ -88,26 +91,23 @@ def shuffled_shards(rows: DataFrame, shards: int = 16, seed: int = 0, block_rows
     starts = (ends - targets.reshape(shards, blocks)).ravel()
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labels = rng = None
-        done = 0
+        known = labels = lots = None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            if labels is None:
-                part = batch.column(1)[0].as_py()
-                rng = np.random.default_rng([seed, part, parts, 1])
-                labels = np.repeat(np.arange(len(targets), dtype=np.int32), counts_of(part, part_ends, targets, seed))
-                rng.shuffle(labels)
-            own = labels[done : done + batch.num_rows]
-            if len(own) < batch.num_rows:
-                raise RuntimeError("a partition has more rows than were counted")
-            done += batch.num_rows
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(own), pa.array(rng.integers(1 << 62, size=len(own)))], ["row", "target", "lot"]
-            )
-
-    schema = T.StructType([*rows.schema, T.StructField("target", T.IntegerType()), T.StructField("lot", T.LongType())])
-    moved = rows.select("row", F.spark_partition_id().alias("part")).mapInArrow(dealt, schema)
+            numbers = batch.column(1).to_numpy()
+            target, lot = np.zeros(len(numbers), np.int32), np.zeros(len(numbers), np.int64)
+            for part in np.unique(numbers >> PLACE_BITS).tolist():
+                if part != known:
+                    rng = np.random.default_rng([seed, part, parts, 1])
+                    labels = np.repeat(np.arange(len(targets), dtype=np.int32), counts_of(part, part_ends, targets, seed))
+                    rng.shuffle(labels)
+                    known, lots = part, rng.integers(1 << 62, size=len(labels))
+                own = numbers >> PLACE_BITS == part
+                places = numbers[own] & ((1 << PLACE_BITS) - 1)
+                target[own], lot[own] = labels[places], lots[places]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(target), pa.array(lot)], ["row", "target", "lot"])
+
+    schema = T.StructType([rows.schema["row"], T.StructField("target", T.IntegerType()), T.StructField("lot", T.LongType())])
+    moved = rows.select("row", "number").mapInArrow(dealt, schema)
     first = F.array(*[F.lit(int(s)) for s in starts]) if blocks > 1 else F.array_repeat(F.lit(0), len(targets))
     order = F.row_number().over(Window.partitionBy("target").orderBy("lot"))
     return moved.select("row", "target", order.alias("order")).select(

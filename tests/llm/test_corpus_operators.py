@@ -271,6 +271,20 @@ def test_passages_are_cut_from_their_own_texts_however_files_are_split(spark, sp
     assert all(n >= len(shared) if i % 7 == 0 else n == 0 for i, n in removed.items()) and len(removed) == 300
 
 
+def test_vectors_and_shards_stay_whole_however_files_are_split(spark, split_anew):
+    rng = np.random.default_rng(9)
+    centres = rng.standard_normal((300, 16))
+    rows = [(i, (centres[i % 300] * (1 + i // 300)).tolist(), 1) for i in range(600)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(5)
+    found = embeddings.near_vectors(table)
+    split_anew()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {i: (1, i % 300) for i in range(600)}
+    dealt = sharding.shuffled_shards(table, 7)
+    split_anew()
+    rows = dealt.collect()
+    assert sorted(Counter(r.shard for r in rows).values()) == [85, 85, 86, 86, 86, 86, 86] and len({r.vec_id for r in rows}) == 600
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60) if i != 30], "a long, b long")
     assert {r.node: r.component for r in components(links).collect()} == {i: 0 if i <= 30 else 31 for i in range(61)}
