@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgrowth.llm import embeddings, exact_copies, fluency, packing, pieces, repeats, sharding, simhash, warc
+from fleetgrowth.llm.main_text import main_texts
 from fleetgrowth.llm.storage import corpus_table
 from fleetgrowth.llm.token_counts import octets, prefix_token_counts, text_within, total_tokens
 
@@ -78,3 +79,8 @@ def shuffled_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = corpus_table(spark, folder, "documents").select("doc_id", (octets(text) + 1).alias("size"), F.crc32(text).alias("text_crc32"))
     dealt = sharding.shuffled_shards(docs, SHARDS)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, forms and comments."""
+    return main_texts(corpus_table(spark, folder, "pages"))
