@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgrowth.llm.joins import join_facts
 from fleetgrowth.llm.storage import staged
 
 PASSAGE = 400
@@ -70,6 +71,8 @@ class Cutter:
         none = np.zeros(0, np.int64)
         if len(data) < self.passage:
             return none, none, none
+        if len(data) >= 1 << PLACE_BITS:
+            raise ValueError(f"a text has {len(data)} bytes; split texts of {1 << PLACE_BITS} bytes or more first")
         up, down = self.powers(len(data) + 1)
         sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], dtype=np.uint64)])
         grams = (sums[self.gram :] - sums[: -self.gram]) * down[: len(data) - self.gram + 1]
@@ -204,30 +207,32 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
                 )
 
     runs = staged(texts.select("number", "text").mapInArrow(cut, "number long, start int, n int, anchor long, digest long"), "repeats")
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("times"), F.min("digest").alias("low"), F.max("digest").alias("high")).where("times > 1")
-    met = staged(runs.join(shared.select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "anchor"), "repeats")
+    mixed = F.min("digest") != F.max("digest")
+    shared = staged(runs.groupBy("anchor").agg(F.count("*").alias("times"), mixed.alias("mixed")).where("times > 1"), "repeats")
+    met = staged(join_facts(runs, shared, ["anchor"], "times").drop("times"), "repeats")
     forms = met.where("mixed").groupBy("anchor", "digest").agg(F.count("*").alias("times"), F.min(F.struct("number", "start", "n")).alias("at"))
     forms = staged(forms, "repeats")
-    many = forms.groupBy("anchor").count().where(F.col("count") > wide).select("anchor", F.lit(True).alias("wide"))
-    wanted = forms.join(many, "anchor", "left").select("at.*", "anchor", "digest", F.coalesce("wide", F.lit(False)).alias("wide"))
-    wanted = wanted.groupBy("number").agg(F.collect_list(F.struct("start", "n", "anchor", "digest", "wide")).alias("wanted"))
+    kinds = forms.groupBy("anchor").agg(F.count("*").alias("forms"))
+    known = F.col("times") > 1  # copied as a whole, so it only serves to find parts of others
+    wanted = join_facts(forms, kinds, ["anchor"], "forms").select("at.*", "anchor", known.alias("known"), (F.col("forms") > wide).alias("wide"))
+    wanted = wanted.groupBy("number").agg(F.collect_list(F.struct("start", "n", "anchor", "known", "wide")).alias("wanted"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest, xxh3_64_intdigest
 
-        names = ["shard", "anchor", "digest", "at", "body"]
+        names = ["shard", "number", "start", "at", "body"]
         for batch in batches:
             out: list[tuple] = []
             held = 0
-            for body, wanted in zip(batch.column(0), batch.column(1)):
+            for text_number, body, wanted in zip(*batch.columns):
                 data = body.as_py().encode()
                 for w in wanted.as_py():
-                    first, n = w["start"], w["n"]
+                    first, n, number = w["start"], w["n"], -1 if w["known"] else text_number.as_py()
                     if w["wide"]:
                         windows = [data[first + i : first + i + passage] for i in range(n)]
-                        out += [(_signed(xxh3_64_intdigest(x)), w["anchor"], w["digest"], i, xxh3_128_digest(x)) for i, x in enumerate(windows)]
+                        out += [(_signed(xxh3_64_intdigest(x)), number, first, i, xxh3_128_digest(x)) for i, x in enumerate(windows)]
                     else:
-                        out.append((w["anchor"], w["anchor"], w["digest"], -1, data[first : first + n - 1 + passage]))
+                        out.append((w["anchor"], number, first, -1, data[first : first + n - 1 + passage]))
                         held += n + passage
                 if held > CUT_BYTES or len(out) > 10_000:
                     yield _rows(out, names)
@@ -242,7 +247,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
         digest_before = None
         for batch in batches:
             for item in zip(*(c.to_pylist() for c in batch.columns)):
-                shard, anchor, digest, at, body = item
+                shard, number, start, at, body = item
                 if at >= 0:
                     if body != digest_before:
                         alone, digest_before = item, body
@@ -250,7 +255,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
                     if alone:
                         found.append((*alone[1:4], alone[3]))
                         alone = None
-                    found.append((anchor, digest, at, at))
+                    found.append((number, start, at, at))
                 else:
                     if held and held[-1][0] != shard and size > INDEX_BYTES:
                         found += _indexed(held, passage)
@@ -258,25 +263,21 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
                     held.append(item)
                     size += len(body)
                 if len(found) > SPANS_AT_ONCE:
-                    yield _spans(found)
+                    yield _spans(found, passage)
                     found = []
         if held:
             found += _indexed(held, passage)
-        yield _spans(found)
+        yield _spans(found, passage)
 
-    bodies = texts.select("number", "text").join(wanted, "number").select("text", "wanted")
-    pieces = bodies.mapInArrow(surroundings, "shard long, anchor long, digest long, at int, body binary")
+    bodies = texts.select("number", "text").join(wanted, "number").select("number", "text", "wanted")
+    pieces = bodies.mapInArrow(surroundings, "shard long, number long, start int, at int, body binary")
     sorted_pieces = pieces.repartition("shard").sortWithinPartitions("shard", "body")
-    partly = sorted_pieces.mapInArrow(matched, "anchor long, digest long, low int, high int")
-    partly = partly.groupBy("anchor", "digest").agg(F.collect_list(F.struct("low", "high")).alias("parts"))
-    copied = forms.where("times > 1").select("anchor", "digest")
+    somewhere = sorted_pieces.mapInArrow(matched, "number long, low int, high int").select("number", F.struct("low", "high").alias("span"))
+    copied = forms.where("times > 1").select("anchor", "digest", "times")
+    copies = join_facts(met.where("mixed"), copied, ["anchor", "digest"], "times").select("number", "start", "n")
     whole = F.struct(F.col("start").alias("low"), (F.col("start") + F.col("n") - 1 + passage).alias("high"))
-    everywhere = met.where("not mixed").select("number", whole.alias("span")).unionByName(
-        met.where("mixed").join(copied, ["anchor", "digest"], "left_semi").select("number", whole.alias("span"))
-    )
-    somewhere = met.where("mixed").join(partly, ["anchor", "digest"]).select("number", "start", F.explode("parts").alias("part"))
-    part = F.struct((F.col("start") + F.col("part.low")).alias("low"), (F.col("start") + F.col("part.high") + passage).alias("high"))
-    spans = everywhere.unionByName(somewhere.select("number", part.alias("span")))
+    everywhere = met.where("not mixed").select("number", "start", "n").unionByName(copies).select("number", whole.alias("span"))
+    spans = everywhere.unionByName(somewhere)
     spans = spans.groupBy("number").agg(F.collect_list("span").alias("spans"))
     return texts.join(spans, "number", "left")
 
@@ -286,14 +287,15 @@ def _signed(n: int) -> int:
 
 
 def _rows(out: list[tuple], names: list[str]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
 
-def _spans(found: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
-    columns = list(zip(*found)) or [(), (), (), ()]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "digest", "low", "high"])
+def _spans(found: list[tuple[int, int, int, int]], passage: int) -> pa.RecordBatch:
+    """Spans of the texts from matches: text, start of its surroundings, and the first and last place of passages there."""
+    spans = [(number, start + low, start + high + passage) for number, start, low, high in found if number >= 0]
+    columns = list(zip(*spans)) or [(), (), ()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int64(), pa.int32(), pa.int32()])], ["number", "low", "high"])
 
 
 def _indexed(held: list[tuple], passage: int) -> list[tuple[int, int, int, int]]:
