@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgrowth.llm import exact_copies, fluency, packing, queries, repeats, simhash
 from fleetgrowth.llm.storage import corpus_table, share_library, staged
 
+SHARED_BYTES = 250  # fifty short words; what is as long and occurs twice is no coincidence
+
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that are too odd or too repetitive for their language."""
@@ -34,7 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that several places of the corpus share out of the texts."""
     share_library(spark)
-    return repeats.without_repeats(docs, passage=queries.PASSAGE_BYTES)
+    return repeats.without_repeats(docs, passage=SHARED_BYTES)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
