@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrowth.llm.components import components, smallest_of
+from fleetgrowth.llm.joins import join_facts
 from fleetgrowth.llm.storage import staged
 
 TREES = 8
@@ -179,8 +180,9 @@ def near_vectors(
         .join(joined, F.col("item") == F.col("node"), "left")
         .select("label", "vector", "first", F.expr("coalesce(links, 0) + size - 1").alias("links"), F.coalesce("component", "item").alias("component"))
     )
-    smallest = known.groupBy("component").agg(F.min("first").alias("smallest"))
-    known = known.join(smallest, "component").select("label", "vector", "links", "smallest", F.lit(True).alias("known"))
+    known = staged(known, "vectors")
+    smallest = known.groupBy("component").agg(F.min("first").alias("smallest"), F.count("*").alias("members"))
+    known = join_facts(known, smallest, ["component"], "members").select("label", "vector", "links", "smallest", F.lit(True).alias("known"))
     out = rows.join(known, ["label", "vector"], "left")
     component = F.when(F.col("known"), F.col("smallest")).otherwise(F.col("key"))
     return out.select(

@@ -13,12 +13,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgrowth.llm.joins import join_facts
 from fleetgrowth.llm.storage import staged
 
-FILTER_BITS = 1 << 24
+LEAST_BITS, MOST_BITS = 1 << 20, 1 << 27
+BITS_A_ROW = 16
 HASHES = 2
 
 
+def filter_bits(rows: int) -> int:
+    """Bits for a filter over so many rows: enough to tell almost all unique rows, up to what every worker can hold.
+
+    The largest filter is broadcast as four million numbers.  From some hundred
+    million rows on it marks more and more unique rows as possible copies; these
+    are then shuffled too, and the result stays the same.
+    """
+    return min(max(1 << (BITS_A_ROW * rows).bit_length(), LEAST_BITS), MOST_BITS)
+
+
 def case_folded(text: Column) -> Column:
     """The text with A-Z in lower case and nothing else changed; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
@@ -36,7 +48,7 @@ def _bit(digest: Column, k: int, bits: int) -> Column:
     return F.pmod(F.xxhash64(digest, F.lit(k)), F.lit(bits)) + k * bits
 
 
-def repeated_filter(digests: DataFrame, column: str, bits: int = FILTER_BITS) -> DataFrame:
+def repeated_filter(digests: DataFrame, column: str, bits: int) -> DataFrame:
     """The bits that two rows or more hit, as 64-bit masks: at most ``HASHES * bits / 64`` rows."""
     hits = digests.select(F.explode(F.array(*[_bit(F.col(column), k, bits) for k in range(HASHES)])).alias("bit"))
     twice = hits.groupBy("bit").count().where("count > 1")
@@ -44,7 +56,7 @@ def repeated_filter(digests: DataFrame, column: str, bits: int = FILTER_BITS) ->
     return twice.groupBy(F.expr("bit div 64").alias("word")).agg(F.bit_or(mask).alias("mask"))
 
 
-def split_repeated(rows: DataFrame, column: str, found: DataFrame, bits: int = FILTER_BITS) -> tuple[DataFrame, DataFrame]:
+def split_repeated(rows: DataFrame, column: str, found: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
     """``rows`` whose digest is certainly unique, and those that may have a copy."""
     names = rows.columns
     for k in range(HASHES):
@@ -55,7 +67,7 @@ def split_repeated(rows: DataFrame, column: str, found: DataFrame, bits: int = F
     return rows.where(f"not ({hit})").select(*names), rows.where(hit).select(*names)
 
 
-def exact_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", bits: int = FILTER_BITS) -> DataFrame:
+def exact_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", bits: int | None = None) -> DataFrame:
     """One row per row of ``docs``: which row of its equal texts stays.
 
     Texts are equal if they are identical after lower-casing A-Z; null counts
@@ -66,24 +78,26 @@ def exact_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", bits:
     """
     rows = docs.select(F.col(key).alias("key"), text_digest(F.col(text)).alias("digest"))
     rows = staged(rows, "exact-copies")
+    bits = bits or filter_bits(rows.count())
     found = staged(repeated_filter(rows, "digest", bits), "repeated-digests")
     once, again = split_repeated(rows, "digest", found, bits)
     once = once.select("key", F.col("key").alias("keep"), F.lit(1).cast("long").alias("size"), F.lit(True).alias("kept"), "digest")
-    members = again.groupBy("digest", "key").agg(F.count("*").alias("n"))
-    groups = members.groupBy("digest").agg(F.max("key").alias("keep"), F.sum("n").alias("size"))
-    copies = members.join(groups, "digest").select(
+    members = staged(again.groupBy("digest", "key").agg(F.count("*").alias("n")), "exact-copies")
+    groups = members.groupBy("digest").agg(F.max("key").alias("keep"), F.sum("n").alias("size"), F.count("*").alias("members"))
+    copies = join_facts(members, groups, ["digest"], "members").select(
         "key", "keep", "size", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("turn"), "digest"
     )
     copies = copies.select("key", "keep", "size", (F.col("key").eqNullSafe(F.col("keep")) & (F.col("turn") == 1)).alias("kept"), "digest")
     return once.unionByName(copies).toDF(key, "keep_id", "group_size", "kept", "text_sha256")
 
 
-def without_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", bits: int = FILTER_BITS) -> DataFrame:
+def without_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", bits: int | None = None) -> DataFrame:
     """``docs`` with one row of each group of equal texts: that with the largest key.
 
     All columns stay as they are.  Unique rows are neither shuffled nor sorted.
     """
     digest = text_digest(F.col(text))
+    bits = bits or filter_bits(docs.count())
     found = staged(repeated_filter(docs.select(digest.alias("digest")), "digest", bits), "repeated-digests")
     columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     rows = docs.select(columns.alias("row"), F.col(key).alias("key"), digest.alias("digest"))

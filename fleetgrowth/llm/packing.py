@@ -198,7 +198,8 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048, block_rows: int = BL
     """
     pieces = pieces.drop("sequence_id", "offset")
     row = F.struct(*[F.col(f"`{c}`") for c in pieces.columns])
-    rows = staged(pieces.select(row.alias("row"), F.col("length").cast("long").alias("size")), "packing")
+    number = F.monotonically_increasing_id().alias("number")  # stored, so that all later reads agree on it
+    rows = staged(pieces.select(row.alias("row"), F.col("length").cast("long").alias("size"), number), "packing")
     counts = {r[0]: r[1] for r in rows.groupBy("size").count().collect()}  # one row a length at most
     if any(n is None or not 0 < n <= capacity for n in counts):
         raise ValueError(f"lengths must be 1 to {capacity}")
@@ -209,9 +210,8 @@ def pack_sequences(pieces: DataFrame, capacity: int = 2048, block_rows: int = BL
     keys, plan = keys[order], plan[order]
 
     blocks = F.create_map(*[F.lit(x) for n, c in counts.items() if c > block_rows for x in (n, -(-c // block_rows))]) if max(counts.values(), default=0) > block_rows else None
-    number = F.monotonically_increasing_id()
-    block = F.lit(0) if blocks is None else F.pmod(F.xxhash64(number), F.coalesce(blocks[F.col("size")], F.lit(1)))
-    rows = rows.select("row", "size", number.alias("number"), block.cast("long").alias("block"))
+    block = F.lit(0) if blocks is None else F.pmod(F.xxhash64("number"), F.coalesce(blocks[F.col("size")], F.lit(1)))
+    rows = rows.select("row", "size", "number", block.cast("long").alias("block"))
     before = Window.partitionBy("size").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("size", "block").count().select("size", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
     own = F.row_number().over(Window.partitionBy("size", "block").orderBy("number")) - 1

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgrowth.llm.components import components, smallest_of
+from fleetgrowth.llm.joins import join_facts
 from fleetgrowth.llm.storage import staged
 
 SEED = 42
@@ -164,8 +165,9 @@ def near_copies(docs: DataFrame, words: int = 4, bits: int = 4, text: str = "tex
     known = distinct.join(joined, distinct["fingerprint"] == joined["node"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
-    smallest = known.groupBy("component").agg(F.min("first").alias("component_id"))
-    ids = known.join(smallest, "component").select("fingerprint", "component_id")
+    known = staged(known, "fingerprints")
+    smallest = known.groupBy("component").agg(F.min("first").alias("component_id"), F.count("*").alias("members"))
+    ids = join_facts(known, smallest, ["component"], "members").select("fingerprint", "component_id")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return rows.join(ids, "fingerprint").select(F.col("key").alias(key), digits.alias("fingerprint"), "component_id")
 

@@ -111,6 +111,13 @@ def _store(folder: str):
     return fs.FileSystem.from_uri(folder)
 
 
+def archive_names(spark: SparkSession, folder: str) -> DataFrame:
+    """``name`` of every ``.gz`` archive in ``folder``, each in a partition of its own, as short names would else share one."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("path")
+    names = files.select(F.element_at(F.split("path", "/"), -1).alias("name"))
+    return names.repartitionByRange(max(names.count(), 1), "name")
+
+
 def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite every ``.gz`` archive below ``source`` into ``target`` with a gzip member per record.
 
@@ -120,8 +127,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
     read and written as a stream.  It appears under its name only when it is
     whole, so a task that is run again does no harm.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path")
-    names = files.select(F.element_at(F.split("path", "/"), -1).alias("name")).repartition("name")
+    names = archive_names(spark, source)
 
     def rewrite(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         (store, origin), (_, goal) = _store(source), _store(target)

@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fleetgrowth.llm import embeddings, exact_copies, fluency, packing, pieces, repeats, sharding, simhash, warc
 from fleetgrowth.llm.components import components, smallest_of
@@ -146,6 +147,15 @@ def test_archives_give_back_every_page(spark):
     assert warc.archived_pages(pages.limit(0)).count() == 0
 
 
+def test_every_archive_is_normalised_by_a_task_of_its_own(spark, tmp_path):
+    pages = spark.createDataFrame([(k, f"http://example.com/{k}", f"<p>{k}") for k in range(40)], "page_id long, url string, html string")
+    warc.write_archives(warc.with_first_copies(pages).repartition(7), str(tmp_path / "raw"))
+    names = warc.archive_names(spark, str(tmp_path / "raw"))
+    assert names.count() == names.select(F.spark_partition_id()).distinct().count() == 7
+    index = warc.normalise_archives(spark, str(tmp_path / "raw"), str(tmp_path / "whole"))
+    assert {r.page_id for r in warc.read_records(index, str(tmp_path / "whole")).collect()} == {str(k) for k in range(40)}
+
+
 def test_near_copies_are_those_of_brute_force(docs, texts):
     rows = simhash.near_copies(docs).collect()
     prints = np.array([simhash.fingerprint(t, 4) for _, t, _ in texts], np.int64).view(np.uint64)
@@ -162,7 +172,7 @@ def test_exact_copies_with_any_filter_size(docs, texts):
         groups[hashlib.sha256((text or "").translate(LOWER).encode()).hexdigest()].append(key)
     largest = {d: max((k for k in own if k is not None), default=None) for d, own in groups.items()}
     want = Counter((k, largest[d], len(own), d) for d, own in groups.items() for k in own)
-    for bits in (64, exact_copies.FILTER_BITS):
+    for bits in (64, None):
         rows = exact_copies.exact_copies(docs, bits=bits).collect()
         assert Counter((r.doc_id, r.keep_id, r.group_size, r.text_sha256) for r in rows) == want
         assert Counter(r.text_sha256 for r in rows if r.kept) == Counter(groups.keys())
