@@ -16,9 +16,10 @@ def join_facts(rows: DataFrame, facts: DataFrame, on: list[str], weight: str, ho
     where the rows are; there are fewer than ``shares`` of them, so their facts
     can be broadcast.  Only the other rows are shuffled, and no task meets a
     large part of them.  Both tables are read twice, so they should be stored.
+    With ``how`` a semi join, only ``rows`` that have facts are returned, without them.
     """
     total = facts.agg(F.sum(weight)).first()[0] or 0
     heavy = F.col(weight) * shares > total
     frequent = F.broadcast(facts.where(heavy))
     rare = rows.join(frequent.select(*on), on, "left_anti").join(facts.where(~heavy), on, how)
-    return rows.join(frequent, on).unionByName(rare)
+    return rows.join(frequent, on, "left_semi" if how == "left_semi" else "inner").unionByName(rare)

@@ -274,7 +274,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
     sorted_pieces = pieces.repartition("shard").sortWithinPartitions("shard", "body")
     somewhere = sorted_pieces.mapInArrow(matched, "number long, low int, high int").select("number", F.struct("low", "high").alias("span"))
     copied = forms.where("times > 1").select("anchor", "digest", "times")
-    copies = join_facts(met.where("mixed"), copied, ["anchor", "digest"], "times").select("number", "start", "n")
+    copies = join_facts(met.where("mixed"), copied, ["anchor", "digest"], "times", "left_semi").select("number", "start", "n")
     whole = F.struct(F.col("start").alias("low"), (F.col("start") + F.col("n") - 1 + passage).alias("high"))
     everywhere = met.where("not mixed").select("number", "start", "n").unionByName(copies).select("number", whole.alias("span"))
     spans = everywhere.unionByName(somewhere)

@@ -153,7 +153,7 @@ def test_every_archive_is_normalised_by_a_task_of_its_own(spark, tmp_path):
     names = warc.archive_names(spark, str(tmp_path / "raw"))
     assert names.count() == names.select(F.spark_partition_id()).distinct().count() == 7
     index = warc.normalise_archives(spark, str(tmp_path / "raw"), str(tmp_path / "whole"))
-    assert {r.page_id for r in warc.read_records(index, str(tmp_path / "whole")).collect()} == {str(k) for k in range(40)}
+    assert {r.page_id for r in warc.read_records(index, str(tmp_path / "whole")).collect()} == set(range(40))
 
 
 def test_near_copies_are_those_of_brute_force(docs, texts):
