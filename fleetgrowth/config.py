@@ -159,6 +159,8 @@ class RunSettings:
     agent: str = "agent1"
     calls_since: dt.date = dt.date(2024, 1, 15)
     user_sample_size: int = 1000
+    # Scores learn from what was known before this date and look three months ahead.
+    score_cutoff: dt.date = dt.date(2024, 7, 1)
     referral: ReferralRules = field(default_factory=ReferralRules)
     opportunities: OpportunityReferralRules = field(default_factory=OpportunityReferralRules)
     channels: ChannelRules = field(default_factory=ChannelRules)

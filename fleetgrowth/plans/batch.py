@@ -18,10 +18,10 @@ from fleetgrowth.config import STANDARD_RUN as RUN
 from fleetgrowth.operators import customers as cust
 from fleetgrowth.operators import latest, nested
 from fleetgrowth.operators import ledger as ledger_ops
-from fleetgrowth.plans import cards, crm, ingest, messaging, usage
+from fleetgrowth.plans import audit, cards, crm, growth, ingest, messaging, scoring, usage
 from fleetgrowth.session import new_run_folder
 from fleetgrowth.sources.sinks import read_table, replace_partitions
-from fleetgrowth.sources.tables import TableSet, table_path
+from fleetgrowth.sources.tables import TableSet, require_columns, table_path
 from fleetgrowth.streaming import funnel as funnel_stream
 from fleetgrowth.streaming import ledger as ledger_stream
 from fleetgrowth.streaming import volume as volume_stream
@@ -316,6 +316,86 @@ def campaign_funnel_by_label(spark: SparkSession, root: str) -> DataFrame:
     return messaging.campaign_funnel_by_label(TableSet(spark, root).message_sends, RUN.messages)
 
 
+# Growth ---------------------------------------------------------------------
+
+
+def referral_company_journey(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return growth.referral_company_journey(t.leads, t.opportunities, t.billing_codes, t.card_authorizations, RUN.referral, RUN.opportunities, RUN.cards)
+
+
+def referral_lead_conversion(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return growth.referral_lead_conversion(t.leads, t.billing_codes, RUN.referral, RUN.channels)
+
+
+def market_penetration(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return growth.market_penetration(t.company_register, t.fleet_customers)
+
+
+def cross_sell_offers(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return growth.cross_sell_offers(t.fleet_customers, t.registrations, t.fuel_revenue, t.freight_daily, t.billing_codes, t.card_authorizations, RUN.cards)
+
+
+def channel_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return growth.channel_cohort_retention(_ledger(t), t.card_authorizations, t.card_contracts, t.billing_codes, RUN.channels, RUN.cards)
+
+
+def consultant_portfolio_monthly(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return growth.consultant_portfolio_monthly(_ledger(t), t.card_authorizations, t.card_contracts, t.billing_codes, RUN.cards)
+
+
+def channel_revenue_attribution(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return growth.channel_revenue_attribution(_ledger(t), t.leads, t.opportunities, t.billing_codes, t.card_contracts, RUN.channels)
+
+
+def customer_usage_monthly(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return growth.customer_usage_monthly(t.fleet_customers, t.registrations, t.fuel_volume, t.freight_daily, t.fuel_revenue, RUN.usage)
+
+
+def fuel_volume_by_status_in_force(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return growth.fuel_volume_by_status_in_force(t.fuel_volume, t.registrations, RUN.usage)
+
+
+def won_deal_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return growth.won_deal_forecast_accuracy(t.opportunities, t.registrations, t.fuel_volume, RUN.usage)
+
+
+def communication_lead_uplift(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return growth.communication_lead_uplift(t.message_sends, t.leads, RUN.referral, RUN.messages)
+
+
+def registration_churn_risk(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return scoring.registration_churn_risk(t.fuel_volume, t.fuel_revenue, RUN.score_cutoff)
+
+
+def lead_conversion_score(spark: SparkSession, root: str) -> DataFrame:
+    t = TableSet(spark, root)
+    return scoring.lead_conversion_score(t.leads, t.billing_codes, RUN.referral.since, RUN.score_cutoff)
+
+
+def source_link_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Check that the linked tables have all their columns, then count what the reports' joins lose or multiply."""
+    names = audit.linked_tables()
+    require_columns(spark, names, root)
+    t = TableSet(spark, root)
+    return audit.source_link_audit({name: t.table(name) for name in names})
+
+
+def agent_workday_summary(spark: SparkSession, root: str) -> DataFrame:
+    return messaging.agent_workday_summary(TableSet(spark, root).calls)
+
+
 # Maintained tables ---------------------------------------------------------
 
 

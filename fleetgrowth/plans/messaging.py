@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -199,3 +199,30 @@ def agent_call_log(calls: DataFrame, agent: str, since: dt.date, *, clock_format
     seconds = duration_seconds("duration")
     text = duration_clock_text if clock_format else duration_text
     return kept.select("*", seconds.alias("duration_seconds")).withColumn("duration_text", text("duration_seconds"))
+
+
+def agent_workday_summary(calls: DataFrame, answered: str = "Answered") -> DataFrame:
+    """Per agent and day: calls, answered calls, time spent on calls and the longest pause between them.
+
+    Calls may overlap, so a call adds only the time after the latest end so
+    far, and a pause lies between that end and a later start.  A call without
+    an end after its start counts but takes no time.  A call that runs past
+    midnight belongs to the day it started on.
+    """
+    day = F.col("started_at").cast("date")
+    earlier = Window.partitionBy("agent", "day").orderBy("started_at", "ended_at").rowsBetween(Window.unboundedPreceding, -1)
+    lasting = F.col("ended_at") > F.col("started_at")
+    known = F.max(F.when(lasting, F.col("ended_at"))).over(earlier)
+    rows = calls.where(F.col("agent").isNotNull()).withColumn("day", day).withColumn("until", known)
+    seconds = lambda start, end: (F.col(end) - start).cast("interval second").cast("decimal(24,6)")
+    after = F.greatest("started_at", "until")
+    busy = F.when(lasting & (F.col("ended_at") > after), seconds(after, "ended_at"))
+    pause = F.when(lasting & (F.col("started_at") > F.col("until")), seconds(F.col("until"), "started_at"))
+    total = lambda measure: F.coalesce(measure, F.lit(0)).cast("double")
+    return rows.groupBy("agent", "day").agg(
+        F.count("*").alias("calls"),
+        F.count_if(F.coalesce(F.col("outcome") == answered, F.lit(False))).alias("answered"),
+        F.min("started_at").alias("first_call_at"),
+        total(F.sum(busy)).alias("busy_seconds"),
+        total(F.max(pause)).alias("longest_pause_seconds"),
+    )

@@ -158,6 +158,63 @@ MESSAGE_SENDS = _struct(
     ("seen_at", _TS),
 )
 
+LEADS = _struct(
+    ("lead_id", _S),
+    ("business_unit", _S),
+    ("created_at", _TS),
+    ("first_name", _S),
+    ("email", _S),
+    ("legal_name", _S),
+    ("company", _S),
+    ("tax_id_masked", _S),
+    ("tax_id", _S),
+    ("status", _S),
+    ("disqualify_reason", _S),
+    ("reason", _S),
+    ("lead_source", _S),
+    ("origin_name", _S),
+    ("utm_campaign", _S),
+    ("utm_medium", _S),
+    ("closed_on", _D),
+)
+
+OPPORTUNITIES = _struct(
+    ("opportunity_id", _S),
+    ("lead_source", _S),
+    ("tax_id_masked", _S),
+    ("name", _S),
+    ("legal_name", _S),
+    ("owner_name", _S),
+    ("client_code", _S),
+    ("billing_code", _S),
+    ("stage", _S),
+    ("created_at", _TS),
+    ("stage_changed_on", _D),
+    ("monthly_forecast", MONEY),
+    ("reason", _S),
+    ("loss_reason", _S),
+    ("loss_note", _S),
+    ("contact", _S),
+    ("vehicles_forecast", _I),
+    ("vehicles", _I),
+    ("origin_name", _S),
+    ("utm_campaign", _S),
+    ("utm_medium", _S),
+    ("coupon", _S),
+)
+
+CALLS = _struct(
+    ("call_id", _L),
+    ("started_at", _TS),
+    ("ended_at", _TS),
+    ("reference_date", _D),
+    ("duration", _S),
+    ("outcome", _S),
+    ("agent", _S),
+)
+
+FREIGHT_DAILY = _struct(("registration_sk", _L), ("issue_date", _D), ("freight_value", MONEY), ("emission_amount", _I))
+
 TABLES: dict[str, T.StructType] = {
     "tax_id_list": TAX_ID_LIST,
     "fleet_customers": FLEET_CUSTOMERS,
@@ -171,4 +228,8 @@ TABLES: dict[str, T.StructType] = {
     "billing_codes": BILLING_CODES,
     "company_register": COMPANY_REGISTER,
     "message_sends": MESSAGE_SENDS,
+    "leads": LEADS,
+    "opportunities": OPPORTUNITIES,
+    "calls": CALLS,
+    "freight_daily": FREIGHT_DAILY,
 }

@@ -11,8 +11,10 @@ what a writer inferred.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from fleetgrowth.sources.schemas import TABLES
 
@@ -38,6 +40,36 @@ def scan_table(spark: SparkSession, name: str, root: str | None = None) -> DataF
     return reader.parquet(table_path(root, name))
 
 
+def _missing_fields(stored: T.StructType, needed: T.StructType, path: str) -> list[str]:
+    found = {f.name: f.dataType for f in stored}
+    out = []
+    for field in needed:
+        name = f"{path}.{field.name}"
+        if field.name not in found:
+            out.append(name)
+            continue
+        kinds = [found[field.name], field.dataType]
+        if all(isinstance(k, T.ArrayType) for k in kinds):
+            kinds = [k.elementType for k in kinds]
+        if all(isinstance(k, T.StructType) for k in kinds):
+            out += _missing_fields(*kinds, name)
+    return out
+
+
+def require_columns(spark: SparkSession, names: Sequence[str], root: str | None = None) -> None:
+    """Stop with an error that names every declared column, nested ones too, that the stored tables lack.
+
+    Reading with a declared schema gives NULL for a column that a file lacks,
+    so a renamed column would otherwise only show as an empty report.
+    """
+    missing = []
+    for name in names:
+        stored = spark.table(name) if root is None else spark.read.parquet(table_path(root, name))
+        missing += _missing_fields(stored.schema, TABLES[name], name)
+    if missing:
+        raise ValueError("missing columns: " + ", ".join(missing))
+
+
 class TableSet:
     """The input tables of one snapshot, loaded lazily by name."""
 
