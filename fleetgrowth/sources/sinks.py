@@ -1,16 +1,15 @@
 """Writing and maintaining the curated Parquet tables.
 
-A table is a folder with one subfolder for each write, which holds the
-partitions that the write replaced, and a list of commits.  Each commit names
-the write whose files are current for every partition.  A job that stops
-before its commit leaves the table as it was, and readers see a write as a
-whole or not at all.  Replaced partitions stay on disk until the operator's
-retention job removes them.
+A table is a folder of Parquet files partitioned by column, which any reader
+of Parquet reads as it is.  A write replaces only the partitions it holds, by
+Spark's dynamic partition overwrite.  The new partitions are first staged beside
+the table: the old ones may then be read to make the new, and if a job
+stops while it replaces partitions, the next write to the table repeats it from
+the staged copy.  One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Sequence
 
@@ -18,8 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMITS = "_commits"
-FILES_PER_PARTITION = 8
+APPLIED = "_APPLIED"
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -28,66 +26,46 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path, hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _last_commit(spark: SparkSession, path: str) -> tuple[int, dict[str, str]]:
-    """The number of the last commit, and the write that is current for each partition."""
-    hadoop_path, fs = _file_system(spark, path)
-    folder = hadoop_path(f"{path}/{COMMITS}")
-    if not fs.exists(folder):
-        return 0, {}
-    names = [f.getPath().getName() for f in fs.listStatus(folder)]
-    last = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json") and not n.startswith(".")), default=0)
-    if not last:
-        return 0, {}
-    text = spark.read.option("wholetext", True).text(f"{path}/{COMMITS}/{last:012d}.json").first()[0]
-    return last, json.loads(text)
-
-
-def _commit(spark: SparkSession, path: str, number: int, current: dict[str, str]) -> None:
-    """Make ``current`` the table's state by renaming one file, which happens as a whole or not at all."""
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when something was written to ``path``."""
     hadoop_path, fs = _file_system(spark, path)
-    goal = hadoop_path(f"{path}/{COMMITS}/{number:012d}.json")
-    attempt = hadoop_path(f"{path}/{COMMITS}/.{uuid.uuid4().hex}")
-    stream = fs.create(attempt)
-    stream.write(bytearray(json.dumps(current).encode()))
-    stream.close()
-    if fs.exists(goal) or not fs.rename(attempt, goal):
-        raise RuntimeError(f"another job has changed {path} meanwhile; run this one again")
+    return fs.exists(hadoop_path(path))
 
 
-def _partitions_of(spark: SparkSession, folder: str, depth: int) -> list[str]:
-    hadoop_path, fs = _file_system(spark, folder)
-    found = fs.globStatus(hadoop_path(folder + "/*=*" * depth)) or []
-    return ["/".join(f.getPath().toString().split("/")[-depth:]) for f in found]
+def _replace(staged: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a table with rows."""
-    return bool(_last_commit(spark, path)[1])
+def finish_stopped_write(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that a job staged for the table at ``path`` but may not have replaced before it stopped."""
+    hadoop_path, fs = _file_system(spark, path)
+    for success in fs.globStatus(hadoop_path(f"{path}_staged/*/_SUCCESS")) or []:
+        folder = success.getPath().getParent()
+        if not fs.exists(hadoop_path(folder, APPLIED)):
+            _replace(spark.read.schema(schema).parquet(folder.toString()), path, partition_by)
+            fs.create(hadoop_path(folder, APPLIED)).close()
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` into the table at ``path``, replacing only the partitions it holds.
 
-    Rows are gathered by partition before the write, each partition in up to
-    ``FILES_PER_PARTITION`` tasks and files.
+    Rows are gathered by partition before the write; Spark splits large
+    partitions over as many tasks as their size needs.
     """
     spark = df.sparkSession
-    number, current = _last_commit(spark, path)
-    write = uuid.uuid4().hex
-    folder = f"{path}/write={write}"
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(FILES_PER_PARTITION))
-    df.repartition(*[F.col(c) for c in partition_by], spread).write.partitionBy(*partition_by).parquet(folder)
-    current |= {p: write for p in _partitions_of(spark, folder, len(partition_by))}
-    _commit(spark, path, number + 1, current)
+    finish_stopped_write(spark, path, df.schema, partition_by)
+    folder = f"{path}_staged/{uuid.uuid4().hex}"
+    df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
+    _replace(spark.read.schema(df.schema).parquet(folder), path, partition_by)
+    hadoop_path, fs = _file_system(spark, path)
+    fs.delete(hadoop_path(folder), True)  # made above, and no longer needed
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a maintained table with its declared schema, partition columns included."""
-    _, current = _last_commit(spark, path)
-    if not current:
+    if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
-    folders = [f"{path}/write={write}/{partition}" for partition, write in sorted(current.items())]
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -113,6 +91,7 @@ def upsert_partitions(
     same table.
     """
     columns = updates.columns
+    finish_stopped_write(spark, path, updates.schema, partition_by)
     both = updates.withColumn("_update", F.lit(1))
     exists = table_exists(spark, path)
     if exists:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -73,22 +74,24 @@ def test_late_volume_rows_add_to_their_month(spark):
     assert ingest.read_fuel_volume(spark, path).count() == 2
 
 
-def test_a_stop_before_the_switch_leaves_the_table_whole(spark, monkeypatch):
+def test_a_stopped_write_is_finished_by_the_next(spark, monkeypatch):
     path, schema = folder(), "k int, month int"
     rows = spark.createDataFrame([(k, k % 2) for k in range(10)], schema)
     sinks.upsert_partitions(spark, rows, path, ["k"], ["month"])
     update = spark.createDataFrame([(20, 1)], schema)
 
-    def stop(*_):
+    def stop(staged, table, partition_by):
+        shutil.rmtree(os.path.join(table, "month=1"))  # as if the old partition were gone and the new one not yet there
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch:
-        patch.setattr(sinks, "_commit", stop)
+        patch.setattr(sinks, "_replace", stop)
         with pytest.raises(KeyboardInterrupt):
             sinks.upsert_partitions(spark, update, path, ["k"], ["month"])
-    assert sinks.read_table(spark, path, rows.schema).count() == 10
+    sinks.upsert_partitions(spark, spark.createDataFrame([(30, 1)], schema), path, ["k"], ["month"])
+    assert {r.k for r in spark.read.parquet(path).collect()} == {*range(10), 20, 30}
     sinks.upsert_partitions(spark, update, path, ["k"], ["month"])
-    assert sinks.read_table(spark, path, rows.schema).count() == 11
+    assert spark.read.parquet(path).count() == 12
 
 
 def test_streams_keep_groups_that_a_batch_leaves_out_and_count_late_rows(spark):
