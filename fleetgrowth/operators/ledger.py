@@ -137,7 +137,8 @@ def merge_card_ledgers(auth: DataFrame, topups: DataFrame, cobrand: DataFrame) -
     Authorisations and top-ups are matched on all three keys; partner
     commission matches authorisation keys only, so commission in a month
     without authorisations becomes its own row with no contract.  NULL keys
-    never match.
+    never match.  Commission is matched before the top-ups, so the many
+    top-ups without authorisations never meet in a join on their missing keys.
     """
     t = auth.alias("t")
     f = topups.alias("f")
@@ -150,14 +151,14 @@ def merge_card_ledgers(auth: DataFrame, topups: DataFrame, cobrand: DataFrame) -
             & (F.col(f"{a}.month") == F.col(f"{b}.month"))
         )
 
-    tf = t.join(f, same("t", "f"), "full_outer")
-    tfc = tf.join(c, same("t", "c"), "full_outer")
+    matched = t.join(c, same("t", "c"), "left").join(f, same("t", "f"), "full_outer")
+    unmatched = c.join(t, same("c", "t"), "left_anti")
     fee = _zero(F.col("t.network_fee"))
     commission = _zero(F.col("c.cobrand_commission"))
-    return tfc.select(
+    ledger = matched.select(
         F.coalesce(F.col("t.contract_no"), F.col("f.contract_no")).alias("contract_no"),
-        F.coalesce(F.col("t.year"), F.col("f.year"), F.col("c.year")).alias("year"),
-        F.coalesce(F.col("t.month"), F.col("f.month"), F.col("c.month")).alias("month"),
+        F.coalesce(F.col("t.year"), F.col("f.year")).alias("year"),
+        F.coalesce(F.col("t.month"), F.col("f.month")).alias("month"),
         _zero(F.col("t.authorized")).alias("authorized"),
         _zero(F.col("f.topup")).alias("topup"),
         _zero(F.col("f.client_revenue")).alias("client_revenue"),
@@ -165,6 +166,10 @@ def merge_card_ledgers(auth: DataFrame, topups: DataFrame, cobrand: DataFrame) -
         commission.alias("cobrand_commission"),
         (fee + commission).alias("network_revenue"),
     )
+    alone = {"year": F.col("year"), "month": F.col("month"), "cobrand_commission": commission, "network_revenue": commission}
+    kinds = {field.name: field.dataType for field in ledger.schema}
+    nothing = lambda name: F.lit(None if name == "contract_no" else 0)
+    return ledger.unionByName(unmatched.select(*[alone.get(n, nothing(n)).cast(k).alias(n) for n, k in kinds.items()]))
 
 
 def merge_card_ledgers_all_keys(auth: DataFrame, topups: DataFrame, cobrand: DataFrame) -> DataFrame:
