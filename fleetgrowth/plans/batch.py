@@ -369,6 +369,10 @@ def won_deal_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return growth.won_deal_forecast_accuracy(t.opportunities, t.registrations, t.fuel_volume, RUN.usage)
 
 
+def lead_deduplication(spark: SparkSession, root: str) -> DataFrame:
+    return growth.lead_deduplication(TableSet(spark, root).leads)
+
+
 def communication_lead_uplift(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     return growth.communication_lead_uplift(t.message_sends, t.leads, RUN.referral, RUN.messages)

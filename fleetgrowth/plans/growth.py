@@ -14,6 +14,7 @@ from fleetgrowth.config import CardLedgerRules, ChannelRules, MessageRules, Oppo
 from fleetgrowth.functions.dates import month_start
 from fleetgrowth.functions.rules import acquisition_channel, message_campaign
 from fleetgrowth.functions.tax_ids import TAX_ID_WIDTH, digits_only
+from fleetgrowth.operators.components import components
 from fleetgrowth.operators.latest import current_registrations, latest_per_key, register_latest_per_tax_id
 from fleetgrowth.operators.referral import referred_billing_rows, referred_leads, referred_opportunities
 from fleetgrowth.plans.cards import contract_channels, purchases
@@ -325,3 +326,26 @@ def communication_lead_uplift(
         (F.col("mid") - F.col("low")).alias("leads_before"), (F.col("high") - F.col("mid")).alias("leads_after"),
     )
     return sent.withColumn("uplift", _ratio("leads_after", "leads_before"))
+
+
+# Leads ---------------------------------------------------------------------
+
+
+def lead_deduplication(leads: DataFrame) -> DataFrame:
+    """Per lead, the prospect behind it, how many leads that prospect has, and whether this one came first.
+
+    Leads are of one prospect if they share a tax id or an email, directly or
+    through other leads.  Each lead is linked only to the smallest lead with
+    the same value, so a value that very many leads share adds one link for
+    each of them.  Missing and empty values link nothing.
+    """
+    tax_id = F.coalesce(F.nullif("tax_id", F.lit("")), opportunity_tax_id())
+    values = F.create_map(F.lit("tax id"), tax_id, F.lit("email"), F.lower(F.trim("email")))
+    signs = leads.select("lead_id", F.explode(values).alias("kind", "value")).where("value <> ''")
+    first = signs.groupBy("kind", "value").agg(F.min("lead_id").alias("first"), F.max("lead_id").alias("last")).where("first < last").drop("last")
+    links = signs.join(first, ["kind", "value"]).where("lead_id <> first")
+    prospects = components(links, "lead_id", "first").select(F.col("node").alias("lead_id"), "component")
+    rows = leads.select("lead_id", "created_at").join(prospects, "lead_id", "left")
+    rows = rows.select("lead_id", "created_at", F.coalesce("component", "lead_id").alias("prospect_id"))
+    known = rows.groupBy("prospect_id").agg(F.count("*").alias("prospect_leads"), F.min(F.struct("created_at", "lead_id")).alias("earliest"))
+    return rows.join(known, "prospect_id").select("lead_id", "prospect_id", "prospect_leads", (F.col("lead_id") == F.col("earliest.lead_id")).alias("is_first"))

@@ -74,6 +74,19 @@ def test_cohorts_have_a_row_for_every_month(spark):
     assert rows == [("", 1, 0, 2, 2, 1.0, 0), ("", 1, 1, 2, 0, 0.0, 6), ("", 1, 2, 2, 0, 0.0, 0), ("", 1, 3, 2, 1, 0.5, 0), ("direct", 3, 0, 1, 1, 1.0, 2), ("direct", 3, 1, 1, 0, 0.0, 0)]
 
 
+def test_leads_of_one_prospect_are_linked_through_others(spark):
+    leads = [
+        ("d", "00000000000191", None, "Ana@x.example ", 3), ("b", None, "191", None, 2), ("c", "", "0.1-91", "", 2), ("a", None, None, " ana@X.example", 5),
+        ("e", None, "no digits", "  ", 1), ("f", "", "123456789012345", "", 1), ("g", None, "", None, 1),
+    ]
+    chain = [(f"k{n:02}", None, str(7000 + n // 2), f"{(n + 1) // 2}@y.example", 40 - n) for n in range(30)]
+    rows = [{"lead_id": k, "tax_id": t, "tax_id_masked": m, "email": e, "created_at": DAY + dt.timedelta(days=d)} for k, t, m, e, d in leads + chain]
+    found = {r.lead_id: tuple(r)[1:] for r in growth.lead_deduplication(table(spark, "leads", *rows)).collect()}
+    expected = {k: ("a", 4, k == "b") for k in "abcd"} | {k: (k, 1, True) for k in "efg"} | {k: ("k00", 30, k == "k29") for k, *_ in chain}
+    assert found == expected
+    assert growth.lead_deduplication(table(spark, "leads")).count() == 0
+
+
 def test_scores_ignore_what_comes_after_the_cutoff(spark, sf_small):
     t, cutoff = TableSet(spark, sf_small), dt.date(2024, 7, 1)
     before = lambda df, column: df.where(F.col(column) < F.lit(cutoff))
