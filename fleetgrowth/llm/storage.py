@@ -9,7 +9,9 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 import fleetgrowth
-from fleetgrowth.session import new_run_folder
+from fleetgrowth.session import staged
+
+__all__ = ["corpus_table", "share_library", "staged"]
 
 _shared_with: set[str] = set()
 
@@ -29,15 +31,3 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the snapshot in ``folder``."""
     share_library(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def staged(df: DataFrame, job: str, codec: str = "snappy") -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    The copy ends the lineage: a lost executor costs a reread, not the steps
-    that made the table, and every later use sees the same rows.
-    """
-    spark = df.sparkSession
-    folder = new_run_folder(spark, job)
-    df.write.parquet(folder, compression=codec)
-    return spark.read.schema(df.schema).parquet(folder)
