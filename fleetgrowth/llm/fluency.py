@@ -4,9 +4,11 @@ The model is an interpolated n-gram model with modified Kneser-Ney smoothing
 over the bytes of UTF-8, five in a row, so all letters of all scripts are told
 apart and the table of counts grows with the trusted text.  No process holds it:
 counts and documents meet in shards by the last two bytes of the context, which
-a run shares with all the shorter ones that it is smoothed by.  To get there,
-documents are cut into slices, and a slice sends each shard its distinct runs
-with the documents they occur in.
+a run shares with the shorter ones that it is smoothed by, down to three bytes.
+Pairs and single bytes are counted over all shards; there are 256 times 256 pairs
+at most, so every shard gets that table.  To reach the shards, documents are cut
+into slices, and a slice sends each shard its distinct runs with the documents
+they occur in.
 
 Texts fall into folds by their hash, and a text is judged by the trusted texts
 of the other folds.  So trusted documents are as new to the model as any other,
@@ -42,6 +44,7 @@ MERGED_AT = 1 << 20
 WINDOW = 4096
 TAIL = 0.005
 COMMON_WEIGHT = 200
+EVEN = np.full((256, 256), 1 / 256)
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -140,11 +143,33 @@ class Counts:
         self.counts = np.add.reduceat(counts[order], starts) if len(starts) else counts
         self.new, self.waiting = [], 0
 
-    def models(self) -> list[Model]:
+    def models(self, after_one: np.ndarray) -> list[Model]:
         """For each fold, the model of the trusted texts of all others."""
         self.merge()
         others = self.counts.sum(axis=1, keepdims=True) - self.counts
-        return [Model(self.grams[n > 0], n[n > 0]) for n in others.T]
+        return [Model(self.grams[n > 0], n[n > 0], pairs) for n, pairs in zip(others.T, after_one)]
+
+
+def discounts(seen: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """What runs seen once, twice, and three times or more give up in each group."""
+    n1, n2, n3, n4 = (np.bincount(group[seen == k], minlength=group.max(initial=0) + 1) for k in (1, 2, 3, 4))
+    share = np.where((n1 > 0) & (n2 > 0), n1 / np.maximum(n1 + 2 * n2, 1), 0.5)
+    steps = [1 - 2 * share * n2 / np.maximum(n1, 1), 2 - 3 * share * n3 / np.maximum(n2, 1), 3 - 4 * share * n4 / np.maximum(n3, 1)]
+    return np.clip(np.stack(steps), 0.1, [[1], [2], [3]])
+
+
+def smoothed(seen: np.ndarray, shorter: np.ndarray | float) -> np.ndarray:
+    """Chances along the last axis of a whole table of counts, smoothed by those of the ``shorter`` runs."""
+    some = seen[seen > 0]
+    taken = np.zeros(seen.shape)
+    taken[seen > 0] = discounts(some, np.zeros(len(some), np.int64))[np.minimum(some, 3) - 1, 0]
+    total = seen.sum(axis=-1, keepdims=True)
+    return np.where(total > 0, (seen - taken + taken.sum(axis=-1, keepdims=True) * shorter) / np.maximum(total, 1), shorter)
+
+
+def pair_chances(before: np.ndarray) -> np.ndarray:
+    """Chance of each byte after each other, from how many different bytes come before the pair."""
+    return smoothed(before, smoothed((before > 0).sum(axis=0), 1 / 256))
 
 
 class Model:
@@ -152,28 +177,24 @@ class Model:
 
     Shorter runs are counted by the different bytes before them.  Each order
     takes three discounts from how many runs occur once, twice, three and four
-    times after the same two bytes; below three bytes all are equally likely.
+    times after the same two bytes.
     """
 
-    def __init__(self, grams: np.ndarray, seen: np.ndarray):
-        """``grams`` are distinct and in order."""
-        self.levels = []
+    def __init__(self, grams: np.ndarray, seen: np.ndarray, after_one: np.ndarray = EVEN):
+        """``grams`` are distinct and in order; ``after_one`` has the chance of each byte after each other."""
+        self.levels, self.after_one = [], after_one.ravel()
         for size in range(ORDER, 2, -1):
             starts = changes(grams >> 8)
             context = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(grams))))
             _, group = np.unique(grams >> 8 & 0xFFFF, return_inverse=True)
-            n1, n2, n3, n4 = (np.bincount(group[seen == k], minlength=group.max(initial=0) + 1) for k in (1, 2, 3, 4))
-            share = np.where((n1 > 0) & (n2 > 0), n1 / np.maximum(n1 + 2 * n2, 1), 0.5)
-            steps = [1 - 2 * share * n2 / np.maximum(n1, 1), 2 - 3 * share * n3 / np.maximum(n2, 1), 3 - 4 * share * n4 / np.maximum(n3, 1)]
-            steps = np.clip(np.stack(steps), 0.1, [[1], [2], [3]])
-            taken = steps[np.minimum(seen, 3) - 1, group]
+            taken = discounts(seen, group)[np.minimum(seen, 3) - 1, group]
             total = np.bincount(context, seen, len(starts))
             self.levels.append((grams, (seen - taken) / total[context], grams[starts] >> 8, np.bincount(context, taken, len(starts)) / total))
             grams, seen = np.unique(grams & ((1 << 8 * (size - 1)) - 1), return_counts=True)
 
     def log_chances(self, grams: np.ndarray) -> np.ndarray:
         """Log probability of the last byte of each run after the others."""
-        chance = np.full(len(grams), 1 / 256)
+        chance = self.after_one[grams & 0xFFFF]
         for size, (known, share, contexts, left) in enumerate(reversed(self.levels), 3):
             own = grams & ((1 << 8 * size) - 1)
             chance = found(known, share, own, 0.0) + found(contexts, left, own >> 8, 1.0) * chance
@@ -202,6 +223,31 @@ def window_sums(body: list[bytes], models: list[Model]) -> np.ndarray:
     return np.concatenate([np.bincount(window, surprise, count), np.bincount(window, minlength=count)])
 
 
+def bytes_before_pairs(rows: DataFrame) -> np.ndarray:
+    """For each fold and pair of bytes, how many different bytes come before the pair in the trusted texts of the other folds.
+
+    ``rows`` has ``text``, ``trusted`` and ``fold``.
+    """
+
+    def triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folds = np.zeros(1 << 24, np.uint8)
+        for batch in batches:
+            for text, fold in zip(batch.column(0), batch.column(1).to_pylist()):
+                data = np.frombuffer(b"\n\n" + text.as_py().encode() + b"\n", np.uint8).astype(np.int32)
+                folds[data[:-2] << 16 | data[1:-1] << 8 | data[2:]] |= 1 << fold
+        found = np.flatnonzero(folds)
+        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(folds[found].astype(np.int32))], ["triple", "folds"])
+
+    found = rows.where("trusted").select("text", "fold").mapInArrow(triples, "triple int, folds int")
+    found = found.groupBy("triple").agg(F.bit_or("folds").alias("folds"))
+    others = [F.count_if(F.col("folds").bitwiseAND(~(1 << fold)) != 0) for fold in range(FOLDS)]
+    pairs = found.groupBy(F.col("triple").bitwiseAND(0xFFFF).alias("pair")).agg(*others).collect()  # at most 256 times 256 rows
+    counts = np.zeros((FOLDS, 1 << 16), np.int32)
+    for pair, *n in pairs:
+        counts[:, pair] = n
+    return counts.reshape(FOLDS, 256, 256)
+
+
 def perplexities(docs: DataFrame, text: str = "text") -> DataFrame:
     """The columns of ``docs`` but the text, with ``symbols``, ``log_perplexity`` and ``novelty``, means over the whole text.
 
@@ -212,6 +258,7 @@ def perplexities(docs: DataFrame, text: str = "text") -> DataFrame:
     fold = F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(FOLDS)).cast("int")
     rows = docs.select(row.alias("row"), F.coalesce(text, F.lit("")).alias("text"), "trusted", fold.alias("fold"))
     kind = rows.schema["row"].dataType.simpleString()
+    before = bytes_before_pairs(rows)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -239,6 +286,7 @@ def perplexities(docs: DataFrame, text: str = "text") -> DataFrame:
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[int, Counts] = {}
         models: dict[int, list[Model]] = {}
+        after_one = np.stack([pair_chances(n) for n in before])
         last, sums = -1, None
         for batch in batches:
             slices, out = [], []
@@ -250,7 +298,7 @@ def perplexities(docs: DataFrame, text: str = "text") -> DataFrame:
                     counts.setdefault(shard, Counts()).add(np.cumsum(grams), n.reshape(-1, FOLDS))
                     continue
                 if shard not in models:
-                    models[shard] = counts.pop(shard, Counts()).models()
+                    models[shard] = counts.pop(shard, Counts()).models(after_one)
                 if at != last and sums is not None:
                     slices.append(last)
                     out.append(packed(sums))
@@ -325,7 +373,10 @@ def _judged(docs: DataFrame, labels: DataFrame, own: Column, text: str, key: str
     """``own``, ``lang``, the scores with their limits, and ``kept`` of every row."""
     good = labels.where("quality = 1 and toxic = 0 and doc_id is not null").select(F.col("doc_id").alias("good")).distinct()
     rows = docs.select(own.alias("own"), F.col(lang).alias("lang"), F.col(text).alias("text"), F.col(key).alias("key"))
-    rows = rows.join(checked_broadcast(good)[0], F.col("key") == F.col("good"), "left")
+    good, small = checked_broadcast(good)
+    rows = rows.join(good, F.col("key") == F.col("good"), "left")
+    if not small:  # a repeated task must see shuffled rows in the same order, since it numbers its slices
+        rows = rows.sortWithinPartitions("key", F.xxhash64("text", "lang"))
     scores = staged(perplexities(rows.select("own", "lang", "text", F.col("good").isNotNull().alias("trusted"))), "quality")
     judged = scores.join(F.broadcast(thresholds(scores)), F.col("lang").eqNullSafe(F.col("of lang")), "left")
     fluent = (F.col("log_perplexity") <= F.col("threshold")) & (F.col("novelty") >= F.col("least_novelty"))

@@ -5,8 +5,10 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
+import math
 import os
 import random
 import zlib
@@ -223,6 +225,45 @@ def test_model_is_a_distribution_and_rejects_junk(spark, docs, labels):
     assert fluency.fluent_documents(docs, labels.limit(0)).count() == docs.count()
 
 
+def direct_log_perplexity(text: bytes, trusted: list[bytes]) -> float:
+    """Interpolated modified Kneser-Ney over five bytes, one chance at a time."""
+    lead = fluency.ORDER - 1
+    runs = lambda t: [(b"\n" * lead + t + b"\n")[i : i + lead + 1] for i in range(len(t) + 1)]
+    counts = {5: Counter(r for t in trusted for r in runs(t))}
+    for size in (4, 3, 2, 1):
+        counts[size] = Counter(r[1:] for r in counts[size + 1])
+
+    def discount(run, n):
+        alike = lambda r: len(run) < 3 or r[-3:-1] == run[-3:-1]
+        n1, n2, n3, n4 = (sum(c == k and alike(r) for r, c in counts[len(run)].items()) for k in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2) if n1 and n2 else 0.5
+        low, high = {1: (n1, n2), 2: (n2, n3)}.get(n, (n3, n4))
+        n = min(n, 3)
+        return min(max(n - (n + 1) * y * high / max(low, 1), 0.1), n)
+
+    @functools.cache
+    def chance(run):
+        if not run:
+            return 1 / 256
+        after = {r: n for r, n in counts[len(run)].items() if r[:-1] == run[:-1]}
+        if not after:
+            return chance(run[1:])
+        taken = {r: discount(r, n) for r, n in after.items()}
+        return (after.get(run, 0) - taken.get(run, 0) + sum(taken.values()) * chance(run[1:])) / sum(after.values())
+
+    return -sum(math.log(chance(r)) for r in runs(text)) / (len(text) + 1)
+
+
+def test_perplexity_equals_a_direct_computation(spark):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abé \n", k=rng.randrange(40))) for _ in range(24)] + ["", "xyz", "abab" * 9]
+    docs = spark.createDataFrame([(i, t, i < 20) for i, t in enumerate(texts)], "doc_id long, text string, trusted boolean").repartition(3)
+    folds = {r.doc_id: r.fold for r in docs.selectExpr("doc_id", f"pmod(xxhash64(text), {fluency.FOLDS}) AS fold").collect()}
+    found = {r.doc_id: r.log_perplexity for r in fluency.perplexities(docs).collect()}
+    expected = {i: direct_log_perplexity(t.encode(), [o.encode() for j, o in enumerate(texts[:20]) if folds[j] != folds[i]]) for i, t in enumerate(texts)}
+    assert found == pytest.approx(expected)
+
+
 def test_model_tells_accented_letters_apart(spark):
     rng = random.Random(7)
     texts = [" ".join(rng.choices(["été", "où", "forêt", "élan", "pré"], k=60)) for _ in range(60)]
