@@ -37,7 +37,7 @@ from fleetgrowth.operators.sizing import checked_broadcast
 ORDER = 5
 FOLDS = 4
 SHARD_BITS = 9
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 23
 SLICE_ROWS = 1 << 16
 WINDOW_BITS = 63 - 8 * ORDER
 MERGED_AT = 1 << 20
@@ -48,8 +48,8 @@ EVEN = np.full((256, 256), 1 / 256)
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers from 0 on, or doubles, in few bytes."""
-    if numbers.dtype != np.float64:
+    """Whole numbers from 0 on, or floating ones, in few bytes."""
+    if numbers.dtype.kind != "f":
         numbers = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
     width = numbers.dtype.itemsize
     planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, width).T.tobytes()
@@ -61,7 +61,7 @@ def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
     width, size = data[0], int.from_bytes(data[1:9], "little")
     planes = np.frombuffer(pa.decompress(data[9:], size, "zstd", asbytes=True), np.uint8).reshape(width, -1)
     numbers = np.ascontiguousarray(planes.T).ravel()
-    return numbers.view(np.float64) if kind is np.float64 else numbers.view(f"<u{width}").astype(kind)
+    return numbers.view(f"<{'f' if kind is np.float64 else 'u'}{width}").astype(kind)
 
 
 def changes(ordered: np.ndarray) -> np.ndarray:
@@ -79,14 +79,24 @@ def grams_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     count = len(data) - ORDER + 1
     grams = np.zeros(count, np.int64)
     for k in range(ORDER):
-        grams = (grams << 8) | data[k : k + count]
+        grams <<= 8
+        grams |= data[k : k + count]
     inside = np.ones(count, bool)
     for k in range(1, ORDER):  # runs across two texts do not count
         inside[np.cumsum(sizes)[:-1] - k] = False
     symbols = sizes - ORDER + 1
     windows = -(-symbols // WINDOW)
-    place = np.arange(symbols.sum()) - np.repeat(np.cumsum(symbols) - symbols, symbols)
-    return grams[inside], np.repeat(np.cumsum(windows) - windows, symbols) + place // WINDOW, windows
+    lengths = np.full(windows.sum(), WINDOW)
+    lengths[np.cumsum(windows) - 1] = symbols - (windows - 1) * WINDOW
+    return grams[inside], np.repeat(np.arange(len(lengths)), lengths), windows
+
+
+def frequency_classes(each: np.ndarray) -> np.ndarray:
+    """For each window of each run, the class of the run by how many windows it is in.
+
+    Steps between windows are short for frequent runs and long for rare ones, so classes are packed by themselves.
+    """
+    return np.repeat((np.log2(each) / 2).astype(np.int8), each)
 
 
 def shard_rows(texts: list[bytes], folds: np.ndarray, trusted: np.ndarray) -> Iterator[tuple[int, list[bytes], list[bytes] | None]]:
@@ -96,7 +106,10 @@ def shard_rows(texts: list[bytes], folds: np.ndarray, trusted: np.ndarray) -> It
     """
     grams, window, windows = grams_of(texts)
     folds, trusted = np.repeat(folds, windows), np.repeat(trusted, windows)
-    pairs = np.sort((grams << WINDOW_BITS) | window)
+    pairs = grams
+    pairs <<= WINDOW_BITS
+    pairs |= window
+    pairs.sort()
     starts = changes(pairs)
     times = np.diff(np.append(starts, len(pairs)))
     grams, window = pairs[starts] >> WINDOW_BITS, pairs[starts] & ((1 << WINDOW_BITS) - 1)
@@ -112,7 +125,9 @@ def shard_rows(texts: list[bytes], folds: np.ndarray, trusted: np.ndarray) -> It
         steps = np.diff(places, prepend=0)
         steps[first] = places[first]
         distinct = own[first]
-        body = [sizes, packed(np.diff(distinct, prepend=0)), packed(each), packed(steps), packed(n)]
+        classes = frequency_classes(each)
+        by_class = [packed(steps[classes == k]) for k in range(classes.max() + 1)]
+        body = [sizes, packed(np.diff(distinct, prepend=0)), packed(each), packed(n), *by_class]
         good = trusted[places]
         cells = np.repeat(np.arange(len(first)), each)[good] * FOLDS + folds[places[good]]
         counts = np.bincount(cells, n[good], len(first) * FOLDS).astype(np.int64).reshape(-1, FOLDS)
@@ -211,7 +226,11 @@ def found(keys: np.ndarray, values: np.ndarray, asked: np.ndarray, other: float)
 
 def window_sums(body: list[bytes], models: list[Model]) -> np.ndarray:
     """For each window of a slice, what a shard's runs add to its negative log probability and to its different runs."""
-    sizes, distinct, each, steps, times = map(unpacked, body)
+    sizes, distinct, each, times, *by_class = map(unpacked, body)
+    classes = frequency_classes(each)
+    steps = np.empty(len(classes), np.int64)
+    for k, own in enumerate(by_class):
+        steps[classes == k] = own
     grams = np.cumsum(distinct)
     first = np.cumsum(each) - each
     window = np.cumsum(steps)
@@ -220,7 +239,12 @@ def window_sums(body: list[bytes], models: list[Model]) -> np.ndarray:
     logs = np.stack([m.log_chances(grams) if n else np.zeros(len(grams)) for m, n in zip(models, sizes)])
     surprise = -logs[fold, np.repeat(np.arange(len(grams)), each)] * times
     count = int(sizes.sum())
-    return np.concatenate([np.bincount(window, surprise, count), np.bincount(window, minlength=count)])
+    return np.stack([np.bincount(window, surprise, count), np.bincount(window, minlength=count)])
+
+
+def packed_sums(sums: np.ndarray) -> list[bytes]:
+    """What ``window_sums`` gave, the first half in single precision and the second as whole numbers."""
+    return [packed(sums[0].astype(np.float32)), packed(sums[1].astype(np.int64))]
 
 
 def bytes_before_pairs(rows: DataFrame) -> np.ndarray:
@@ -248,15 +272,16 @@ def bytes_before_pairs(rows: DataFrame) -> np.ndarray:
     return counts.reshape(FOLDS, 256, 256)
 
 
-def perplexities(docs: DataFrame, text: str = "text") -> DataFrame:
+def perplexities(docs: DataFrame, text: str = "text", alike: str | None = None) -> DataFrame:
     """The columns of ``docs`` but the text, with ``symbols``, ``log_perplexity`` and ``novelty``, means over the whole text.
 
     ``docs`` has a column ``trusted``, which says whose texts the model is made of.
+    Texts with equal values in the column ``alike`` lie together in a slice; if they share runs, it takes less space.
     """
     names = [c for c in docs.columns if c != text]
     row = F.struct(*[F.col(f"`{c}`") for c in names], (F.octet_length(F.coalesce(text, F.lit(""))) + 1).cast("long").alias("symbols"))
     fold = F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(FOLDS)).cast("int")
-    rows = docs.select(row.alias("row"), F.coalesce(text, F.lit("")).alias("text"), "trusted", fold.alias("fold"))
+    rows = docs.select(row.alias("row"), F.coalesce(text, F.lit("")).alias("text"), "trusted", fold.alias("fold"), F.hash(alike or F.lit(0)).alias("alike"))
     kind = rows.schema["row"].dataType.simpleString()
     before = bytes_before_pairs(rows)
 
@@ -269,7 +294,7 @@ def perplexities(docs: DataFrame, text: str = "text") -> DataFrame:
                 before = ends[start - 1] if start else 0
                 stop = min(max(int(np.searchsorted(ends, before + SLICE_BYTES)), start + 1), start + SLICE_ROWS, batch.num_rows)
                 own = batch.slice(start, stop - start)
-                own = own.take(pa.array(np.argsort(own.column(3).to_numpy(), kind="stable")))
+                own = own.take(pa.array(np.lexsort((own.column(4).to_numpy(), own.column(3).to_numpy()))))
                 start, number = stop, number + 1
                 texts = [t.encode() for t in own.column(1).to_pylist()]
                 shards, slices, bodies = [number % (1 << SHARD_BITS)], [number], [None]
@@ -301,22 +326,22 @@ def perplexities(docs: DataFrame, text: str = "text") -> DataFrame:
                     models[shard] = counts.pop(shard, Counts()).models(after_one)
                 if at != last and sums is not None:
                     slices.append(last)
-                    out.append(packed(sums))
+                    out.append(packed_sums(sums))
                     sums = None
                 more = window_sums(body, models[shard])
                 last, sums = at, more if sums is None else sums + more
             yield sums_of(slices, out, batch)
         if sums is not None:
-            yield sums_of([last], [packed(sums)], batch.slice(0, 0))
+            yield sums_of([last], [packed_sums(sums)], batch.slice(0, 0))
 
-    def sums_of(slices: list[int], out: list[bytes], batch: pa.RecordBatch) -> pa.RecordBatch:
+    def sums_of(slices: list[int], out: list[list[bytes]], batch: pa.RecordBatch) -> pa.RecordBatch:
         """The sums of slices, and the rows that came with ``batch``."""
         with_rows = batch.filter(batch.column(2).is_null())
         lists = with_rows.column(3)
         nothing = pa.nulls(len(out), lists.type)
         columns = [
             pa.concat_arrays([with_rows.column(1), pa.array(slices, pa.int64())]),
-            pa.concat_arrays([pa.nulls(len(lists), pa.binary()), pa.array(out, pa.binary())]),
+            pa.concat_arrays([pa.nulls(len(lists), pa.list_(pa.binary())), pa.array(out, pa.list_(pa.binary()))]),
             pa.concat_arrays([lists, nothing]),
         ]
         return pa.RecordBatch.from_arrays(columns, ["slice", "sums", "rows"])
@@ -332,7 +357,7 @@ def perplexities(docs: DataFrame, text: str = "text") -> DataFrame:
                 if part is None:
                     own = batch.column(2)[k].values
                 else:
-                    sums = sums + unpacked(part, np.float64)
+                    sums = sums + np.stack([unpacked(part[0], np.float64), unpacked(part[1])])
         if own is not None:
             yield means(own, sums)
 
@@ -340,12 +365,12 @@ def perplexities(docs: DataFrame, text: str = "text") -> DataFrame:
         columns = own.flatten()
         symbols = columns[-1].to_numpy()
         windows = -(-symbols // WINDOW)
-        found = np.add.reduceat(sums.reshape(2, -1), np.cumsum(windows) - windows, axis=1) / symbols
+        found = np.add.reduceat(sums, np.cumsum(windows) - windows, axis=1) / symbols
         return pa.RecordBatch.from_arrays([*columns, *map(pa.array, found)], [*names, "symbols", "log_perplexity", "novelty"])
 
     pieces = rows.mapInArrow(cut, f"shard int, slice long, body array<binary>, rows array<{kind}>")
     pieces = pieces.repartition("shard").sortWithinPartitions("slice", "shard")
-    sums = pieces.mapInArrow(scored, f"slice long, sums binary, rows array<{kind}>")
+    sums = pieces.mapInArrow(scored, f"slice long, sums array<binary>, rows array<{kind}>")
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text]
     return sums.repartition("slice").sortWithinPartitions("slice", "sums").mapInArrow(joined, ", ".join([*fields, "symbols long, log_perplexity double, novelty double"]))
 
@@ -377,7 +402,7 @@ def _judged(docs: DataFrame, labels: DataFrame, own: Column, text: str, key: str
     rows = rows.join(good, F.col("key") == F.col("good"), "left")
     if not small:  # a repeated task must see shuffled rows in the same order, since it numbers its slices
         rows = rows.sortWithinPartitions("key", F.xxhash64("text", "lang"))
-    scores = staged(perplexities(rows.select("own", "lang", "text", F.col("good").isNotNull().alias("trusted"))), "quality")
+    scores = staged(perplexities(rows.select("own", "lang", "text", F.col("good").isNotNull().alias("trusted")), alike="lang"), "quality")
     judged = scores.join(F.broadcast(thresholds(scores)), F.col("lang").eqNullSafe(F.col("of lang")), "left")
     fluent = (F.col("log_perplexity") <= F.col("threshold")) & (F.col("novelty") >= F.col("least_novelty"))
     return judged.withColumn("kept", F.coalesce(fluent, F.lit(True)))
