@@ -127,8 +127,8 @@ def cross_sell_offers(
     pairs = pairs.groupBy("because_of", "offer").agg(F.sum("companies").alias("both"))
     users = pairs.where("because_of = offer").select("because_of", F.col("both").alias("users"))
     shares = pairs.join(users, "because_of").select("because_of", "offer", (F.col("both") / F.col("users")).alias("score"))
-    offered = users.select(F.col("because_of").alias("offer")).agg(F.collect_list("offer").alias("offers"))
-    wanted = kinds.select("lines").join(F.broadcast(offered)).select("lines", F.explode("lines").alias("because_of"), "offers")  # one row
+    offered = users.select(F.col("because_of").alias("offer")).agg(F.collect_list("offer")).scalar()
+    wanted = kinds.select("lines", offered.alias("offers")).select("lines", F.explode("lines").alias("because_of"), "offers")
     wanted = wanted.select("lines", "because_of", F.explode(F.array_except("offers", "lines")).alias("offer"))
     rated = wanted.join(shares, ["because_of", "offer"], "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
     best = latest_per_key(rated, ["lines"], [F.col("score").desc(), F.col("offer").asc(), F.col("because_of").asc()])
@@ -168,8 +168,8 @@ def channel_cohort_retention(
     facts = active.unionByName(earned).join(members, "contract_no").groupBy("channel", "cohort_month", since("active_month")).agg(
         F.sum("active").alias("active"), F.sum("revenue").cast(REVENUE).alias("revenue")
     )
-    latest = F.broadcast(bought.agg(F.max("month").alias("latest")))  # one row
-    cohorts = members.groupBy("channel", "cohort_month").agg(F.count("*").alias("contracts")).join(latest)
+    latest = bought.agg(F.max("month")).scalar()
+    cohorts = members.groupBy("channel", "cohort_month").agg(F.count("*").alias("contracts")).withColumn("latest", latest)
     grid = cohorts.select("channel", "cohort_month", "contracts", F.explode(F.sequence(F.lit(0), F.months_between("latest", "cohort_month").cast("int"))).alias("months_since"))
     g, f = grid.alias("g"), facts.alias("f")
     same = F.col("g.channel").eqNullSafe(F.col("f.channel")) & (F.col("g.cohort_month") == F.col("f.cohort_month")) & (F.col("g.months_since") == F.col("f.months_since"))
@@ -278,10 +278,10 @@ def won_deal_forecast_accuracy(opportunities: DataFrame, registrations: DataFram
 
     Volume is summed by billing code and month before it meets the deals.
     """
-    newest = F.broadcast(fuel_volume.agg(month_start(F.max("reference_date")).alias("newest")))  # one row
+    newest = fuel_volume.agg(month_start(F.max("reference_date"))).scalar()
     deals = opportunities.where((F.col("stage") == "Won") & F.col("billing_code").isNotNull() & F.col("monthly_forecast").isNotNull() & F.col("stage_changed_on").isNotNull())
     start = month_start("stage_changed_on")
-    deals = deals.join(newest).where(F.add_months(start, months) <= F.col("newest")).select("opportunity_id", "owner_name", "billing_code", "monthly_forecast", start.alias("start"))
+    deals = deals.withColumn("newest", newest).where(F.add_months(start, months) <= F.col("newest")).select("opportunity_id", "owner_name", "billing_code", "monthly_forecast", start.alias("start"))
     owned = registrations.select("registration_sk", "billing_code").distinct()
     bought = fuel_facts(fuel_volume, rules).groupBy("registration_sk", month_start("reference_date").alias("month")).agg(F.sum("volume").alias("volume"))
     bought = bought.join(owned, "registration_sk").groupBy("billing_code", "month").agg(F.sum("volume").alias("volume"))
