@@ -41,6 +41,7 @@ SLICE_BYTES = 1 << 23
 SLICE_ROWS = 1 << 16
 WINDOW_BITS = 63 - 8 * ORDER
 MERGED_AT = 1 << 20
+PACKING_LEVEL = 6
 WINDOW = 4096
 TAIL = 0.005
 COMMON_WEIGHT = 200
@@ -53,7 +54,7 @@ def packed(numbers: np.ndarray) -> bytes:
         numbers = numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
     width = numbers.dtype.itemsize
     planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, width).T.tobytes()
-    return bytes([width]) + len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    return bytes([width]) + len(planes).to_bytes(8, "little") + pa.Codec("zstd", PACKING_LEVEL).compress(planes, asbytes=True)
 
 
 def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
