@@ -26,6 +26,16 @@ SCORE_PLACES = 9
 STEPS = 48  # of the share of months in which a registration bought
 
 
+def counted_outcomes(past: DataFrame, features: list[str]) -> DataFrame:
+    """How many ``rows`` of ``past`` have each outcome and features, in one order, so that equal input gives equal scores.
+
+    The counts are finished in many tasks, and only then do the few rows meet
+    in one: a task that finishes all of them holds a table for each partition.
+    """
+    counted = past.groupBy("outcome", *features).agg(F.count("*").cast("double").alias("rows"))
+    return counted.repartition(1).sortWithinPartitions("outcome", *features)
+
+
 def learned_scores(past: DataFrame, current: DataFrame, key: str, kinds: list[str], amounts: list[str], score: str) -> DataFrame:
     """``key`` and ``score``, the chance of ``outcome`` for each row of ``current`` as ``past`` suggests it.
 
@@ -35,8 +45,7 @@ def learned_scores(past: DataFrame, current: DataFrame, key: str, kinds: list[st
     alike, or there are none, every row gets the same score.
     """
     features = kinds + amounts
-    counted = past.groupBy("outcome", *features).agg(F.count("*").cast("double").alias("rows"))
-    counted = counted.coalesce(1).sortWithinPartitions("outcome", *features).cache()  # one order, so equal input gives equal scores
+    counted = counted_outcomes(past, features).cache()
     totals = {r["outcome"]: r["n"] for r in counted.groupBy("outcome").agg(F.sum("rows").alias("n")).collect()}
     if len(totals) < 2:
         counted.unpersist()

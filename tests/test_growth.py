@@ -120,3 +120,12 @@ def test_scores_without_a_past_are_alike(spark):
     found = scoring.registration_churn_risk(rows, table(spark, "fuel_revenue"), dt.date(2024, 7, 1)).collect()
     assert sorted(map(tuple, found)) == [(1, 0.5), (2, 0.5)]
     assert scoring.registration_churn_risk(table(spark, "fuel_volume"), table(spark, "fuel_revenue"), dt.date(2024, 7, 1)).count() == 0
+
+
+def test_outcomes_are_counted_by_many_tasks_and_meet_in_one(spark):
+    past = spark.range(900).selectExpr("cast(id % 2 as double) outcome", "cast(id % 5 as int) a", "cast(id % 3 as int) b")
+    counted = scoring.counted_outcomes(past, ["a", "b"])
+    assert [tuple(r) for r in counted.collect()] == [(o, a, b, 30.0) for o in (0.0, 1.0) for a in range(5) for b in range(3)]
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" in plan or "RoundRobinPartitioning(1)" in plan
+    assert "Coalesce" not in plan
