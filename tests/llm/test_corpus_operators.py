@@ -94,6 +94,16 @@ def test_prefix_counts_are_the_librarys(docs, texts):
     assert not Counter(short) - Counter((r[0], r[4]) for r in rows)
 
 
+def test_words_counted_side_by_side_are_the_librarys():
+    counter, rng = PrefixCounter(vocabulary("word_bpe_49k.json")), random.Random(7)
+    words = ["x" * 64, "Éclair42!!", "straße", "ÿ", "1", *("".join(rng.choices("aeinrstAÉéßø17.,-", k=rng.randint(1, 20))) for _ in range(2000))]
+    counter.learn([" ".join(words), "other\nlines", "don't 漢字 <|endoftext|>"])
+    assert counter.learned.keys() == {*words, "other", "lines"}
+    for word in words:
+        assert counter.learned[word] == counter.word_table(word)
+        assert counter.table(word).tolist() == [counter.count_pieces(word[: i + 1]) for i in range(len(word))]
+
+
 def test_pieces_are_the_librarys(docs, texts):
     import sentencepiece
 
