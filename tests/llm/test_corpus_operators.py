@@ -70,6 +70,26 @@ def test_repeated_passages_are_those_of_brute_force(docs, texts):
     assert left.columns == docs.columns and left.count() == docs.count()
 
 
+def test_a_text_that_repeats_a_passage_meets_others_once(spark, monkeypatch):
+    rng, join, met = random.Random(6), repeats.join_facts, []
+    word = lambda: "".join(rng.choices("abcdefghij", k=12))
+    line, ends = " ".join(word() for _ in range(40)), [(word() * 9, word() * 9) for _ in range(20)]
+
+    def counted(*args, **kwargs):
+        rows = join(*args, **kwargs)
+        met.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(repeats, "join_facts", counted)
+    for times in (4, 12):
+        docs = spark.createDataFrame([(i, a + line * times + b) for i, (a, b) in enumerate(ends)], "doc_id long, text string")
+        found = repeats.removal_report(docs).collect()
+        assert len(found) == 20 and all(len(line) * times <= r.n_removed < len(line) * times + 20 and r.n_spans == 1 for r in found)
+    alone = spark.createDataFrame([(1, ends[0][0] + line * 4 + ends[0][1])], "doc_id long, text string")
+    assert len(line) * 4 <= repeats.removal_report(alone).first().n_removed < len(line) * 4 + 20
+    assert len(met) == 9 and met[:3] == met[3:6]
+
+
 def test_index_marks_what_occurs_twice():
     rng = random.Random(4)
     for _ in range(100):
