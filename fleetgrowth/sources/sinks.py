authorizations_stream_ledger: read and write each batch fewer times

Symptom: A first load of 1.5 million authorisations read 5.8 million rows; a later batch opened every stored month twice to find the few it touches.
Evidence: The batch was cached to be read twice, stored rows and ledger were each written to a staged copy and then copied, and the semi join on the month could not skip folders.
Fix: The touched months are collected and filter the folders that are read. A stream repeats a stopped batch, so only stored rows that it replaces are still staged; a first load is no longer cached.
Effect: at 1 GB of input CPU 692 -> 419 s, shuffle 2.44 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 0.84 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2551 -> 1462 s, shuffle 15.03 -> 12.75 GB, spill 8.69 -> 0.00 GB, read 22.15 -> 5.06 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 493 -> 470 MB; with hot keys, at 1 GB of input CPU 552 -> 459 s, shuffle 2.38 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 0.82 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -5,7 +5,8 @@ of Parquet reads as it is.  A write replaces only the partitions it holds, by
 Spark's dynamic partition overwrite.  The new partitions are first staged beside
 the table: the old ones may then be read to make the new, and if a job
 stops while it replaces partitions, the next write to the table repeats it from
-the staged copy.  One job at a time may write to a table.
+the staged copy.  A job that makes the same rows again after a stop can do without
+the copy.  One job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -46,16 +47,22 @@ def finish_stopped_write(spark: SparkSession, path: str, schema: T.StructType, p
             fs.create(hadoop_path(folder, APPLIED)).close()
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], *, repeated: bool = False) -> None:
     """Write ``df`` into the table at ``path``, replacing only the partitions it holds.
 
     Rows are gathered by partition before the write; Spark splits large
-    partitions over as many tasks as their size needs.
+    partitions over as many tasks as their size needs.  ``repeated`` says that
+    the caller makes the same rows again after a stop, without the partitions
+    replaced here.  They are then written once, with no staged copy.
     """
     spark = df.sparkSession
     finish_stopped_write(spark, path, df.schema, partition_by)
+    gathered = df.hint("rebalance", *partition_by)
+    if repeated:
+        _replace(gathered, path, partition_by)
+        return
     folder = f"{path}_staged/{uuid.uuid4().hex}"
-    df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(folder)
+    gathered.write.partitionBy(*partition_by).parquet(folder)
     _replace(spark.read.schema(df.schema).parquet(folder), path, partition_by)
     hadoop_path, fs = _file_system(spark, path)
     fs.delete(hadoop_path(folder), True)  # made above, and no longer needed
@@ -73,6 +80,16 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def in_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+    """A filter for the partitions that ``rows`` fall in, a NULL value being one of its own.
+
+    The few partition values are collected, so a read with this filter opens
+    only their folders; a join would read the whole table.
+    """
+    partition = F.to_json(F.struct(*partition_by))
+    return partition.isin([r[0] for r in rows.select(partition).distinct().collect()])
+
+
 def upsert_partitions(
     spark: SparkSession,
     updates: DataFrame,
@@ -80,7 +97,9 @@ def upsert_partitions(
     keys: Sequence[str] | None,
     partition_by: Sequence[str],
     newest_first: Sequence[Column] = (),
-) -> None:
+    *,
+    repeated: bool = False,
+) -> Column:
     """Merge ``updates`` into the table at ``path``.
 
     With ``keys`` one row per key is kept: the first by ``newest_first``, and
@@ -88,17 +107,18 @@ def upsert_partitions(
     rows are kept once each, all columns compared and NULL equal to NULL.
     Only partitions that receive an update are read and rewritten; repeated
     rows within the updates collapse too.  Repeating the same upsert gives the
-    same table.
+    same table.  A caller that repeats a stopped upsert says so with
+    ``repeated``; the first load, which replaces no rows, then needs no staged
+    copy.  Returns a filter for the partitions written.
     """
     columns = updates.columns
     finish_stopped_write(spark, path, updates.schema, partition_by)
     both = updates.withColumn("_update", F.lit(1))
     exists = table_exists(spark, path)
+    touched = F.lit(True)
     if exists:
-        stored = read_table(spark, path, updates.schema)
-        touched = updates.select(*[F.col(c).alias(f"_touched_{c}") for c in partition_by]).distinct()
-        same = [F.col(c).eqNullSafe(F.col(f"_touched_{c}")) for c in partition_by]
-        stored = stored.join(touched, same, "left_semi")
+        touched = in_partitions_of(updates, partition_by)
+        stored = read_table(spark, path, updates.schema).where(touched)
         both = both.unionByName(stored.select(*columns).withColumn("_update", F.lit(0)))
     if keys is None:
         merged = both.drop("_update").distinct()
@@ -110,4 +130,5 @@ def upsert_partitions(
         order = [*newest_first, F.col("_update").desc()]
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         merged = both.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank", "_update")
-    replace_partitions(merged, path, partition_by)
+    replace_partitions(merged, path, partition_by, repeated=repeated and not exists)
+    return touched

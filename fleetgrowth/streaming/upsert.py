@@ -14,11 +14,10 @@ import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgrowth.sources.sinks import read_table, replace_partitions, upsert_partitions
+from fleetgrowth.sources.sinks import read_table, replace_partitions, table_exists, upsert_partitions
 
 
 def read_file_stream(
@@ -71,16 +70,17 @@ def refresh_batches(
     Rows go into the table at ``rows_path`` by ``key``, so a row that arrives
     twice counts once and one that arrives very late still counts.  The months
     (``part``) that the batch touches are then summarised from all their stored
-    rows into ``path``.  No state is kept between batches.
+    rows into ``path``.  No state is kept between batches.  A stopped batch runs
+    again when the stream restarts, so what it writes is staged only where it
+    replaces stored rows.
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        upsert_partitions(spark, batch, rows_path, [key], [part])
-        touched = batch.select(F.col(part).alias("_touched")).distinct()
-        stored = read_table(spark, rows_path, batch.schema)
-        rows = stored.join(touched, F.col(part).eqNullSafe(F.col("_touched")), "left_semi")
-        replace_partitions(summarise(rows), path, list(partition_by))
+        if table_exists(spark, rows_path):
+            batch = batch.persist()  # read for its months, and then to be merged; a first load reads it once
+        touched = upsert_partitions(spark, batch, rows_path, [key], [part], repeated=True)
+        rows = read_table(spark, rows_path, batch.schema).where(touched)
+        replace_partitions(summarise(rows), path, list(partition_by), repeated=True)
         batch.unpersist()
 
     return write

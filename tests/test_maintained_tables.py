@@ -9,8 +9,10 @@ import datetime as dt
 import os
 import shutil
 import tempfile
+from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from fleetgrowth.plans import ingest
@@ -109,3 +111,45 @@ def test_streams_keep_groups_that_a_batch_leaves_out_and_count_late_rows(spark):
             rows_of(spark, schema, *map(row, batch)).coalesce(1).write.mode("append").parquet(landing)
             start(spark, landing, table, checkpoint).awaitTermination()
         assert sorted(str(r[key]) for r in read(spark, table).select(F.col(key)).collect()) == ["1", "2", "3"]
+
+
+def authorizations(*months):
+    """A purchase in each of the given months of 2024."""
+    row = {"contract_no": 7, "txn_type": "PURCHASE", "amount": Decimal(1)}
+    return [row | {"auth_id": 10 * m + i, "authorized_at": dt.datetime(2024, m, 3)} for i, m in enumerate(months)]
+
+
+def test_a_batch_reads_only_the_months_that_it_touches(spark):
+    landing, table, checkpoint = folder(), folder(), folder()
+    for months in ((1, 2), (2, 2)):
+        rows_of(spark, schemas.CARD_AUTHORIZATIONS, *authorizations(*months)).coalesce(1).write.mode("append").parquet(landing)
+        ledger.stream_net_authorizations(spark, landing, table, checkpoint).awaitTermination()
+        with open(os.path.join(f"{table}_rows", "auth_month=2024-01-01", "part-broken.parquet"), "w") as file:
+            file.write("no Parquet file: made up for the test, any read of this month fails on it")
+    assert {(r.month, r.authorized) for r in ledger.read_net_authorizations(spark, table).collect()} == {(1, 1), (2, 2)}  # one purchase came twice
+
+
+def test_a_stream_writes_new_months_once_and_recovers_from_a_stop(spark, monkeypatch):
+    landing, table, checkpoint = folder(), folder(), folder()
+    rows_of(spark, schemas.CARD_AUTHORIZATIONS, *authorizations(1, 2, 2)).coalesce(1).write.parquet(landing)
+    replace = sinks._replace
+
+    def stop(rows, path, partition_by):
+        replace(rows, path, partition_by)
+        shutil.rmtree(os.path.join(path, "auth_month=2024-01-01"))  # as if this month had not been written yet
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "_replace", stop)
+        with pytest.raises(StreamingQueryException):
+            ledger.stream_net_authorizations(spark, landing, table, checkpoint).awaitTermination()
+    assert not os.path.exists(f"{table}_rows_staged")
+    ledger.stream_net_authorizations(spark, landing, table, checkpoint).awaitTermination()
+    assert {(r.month, r.authorized) for r in ledger.read_net_authorizations(spark, table).collect()} == {(1, 1), (2, 2)}
+
+
+def test_an_upsert_without_rows_changes_nothing(spark):
+    path, schema = folder(), "k int, month int"
+    for rows in ([(1, 1), (2, None)], []):
+        sinks.upsert_partitions(spark, spark.createDataFrame(rows, schema), path, ["k"], ["month"])
+    assert {tuple(r) for r in spark.read.parquet(path).collect()} == {(1, 1), (2, None)}
