op9_embedding_near_dedup: compare the vectors of a leaf as Arrow columns

Symptom: Finding near-duplicate vectors took 2,049 CPU seconds a GB, half of them in Python.
Evidence: Each vector goes to about 13 leaves, as double-precision copies with all its leaves, and became a Python object in each. Within a leaf every pair was multiplied twice, and groups were worked out over all rows.
Fix: Rows are shuffled with the table's own numbers and only the leaves before this one, and read as Arrow columns. Each pair is multiplied once, and only linked vectors are grouped.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 345 -> 296 s, shuffle 0.71 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.17 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 105 -> 72 MB; at 6 GB of input CPU 2203 -> 805 s, shuffle 10.43 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 1.72 GB, longest task 118 -> 19 s, peak JVM execution memory of a task 138 -> 143 MB; with hot keys, at 0.6 GB of input CPU 2888 -> 445 s, shuffle 0.67 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.15 GB, longest task 448 -> 19 s, peak JVM execution memory of a task 172 -> 71 MB.

@@ -16,6 +16,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,12 +67,13 @@ class Forest:
         return row[order], code[order]
 
 
-def unit_vectors(column: list, width: int) -> tuple[np.ndarray, np.ndarray]:
+def unit_vectors(column: pa.Array | list, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Unit vectors in double precision, and which rows have one."""
-    good = np.array([v is not None and len(v) == width for v in column], bool)
-    out = np.zeros((len(column), width))
-    for i in np.flatnonzero(good):
-        out[i] = column[i]  # a null component becomes NaN
+    lists = pa.array(column, pa.list_(pa.float64())) if isinstance(column, list) else column
+    good = pc.fill_null(pc.equal(pc.list_value_length(lists), width), False).to_numpy(zero_copy_only=False)
+    out = np.zeros((len(lists), width))
+    values = lists.filter(pa.array(good)).flatten().to_numpy(zero_copy_only=False)
+    out[good] = values.astype(float).reshape(good.sum(), width)  # a null component becomes NaN
     with np.errstate(all="ignore"):
         largest = np.abs(out).max(axis=1, initial=0)
         good &= np.isfinite(largest) & (largest > 0)
@@ -80,34 +83,37 @@ def unit_vectors(column: list, width: int) -> tuple[np.ndarray, np.ndarray]:
     return out, good
 
 
-def cell_links(code: int, one: int, two: int, rows: pd.DataFrame, least: float) -> pd.DataFrame:
+def cell_links(one: int, two: int, rows: pa.Table, width: int, least: float) -> pa.Table:
     """For two blocks of a leaf: each vector's links that no earlier leaf has seen, and the first vector they join it to."""
-    vectors = np.stack(rows["vector"].to_numpy())
+    vectors, _ = unit_vectors(rows["vector"].combine_chunks(), width)
     size, block, item = (rows[c].to_numpy() for c in ("size", "block", "item"))
-    seen = [r[r < code] for r in rows["routes"]]
-    earlier = np.full((len(rows), max(map(len, seen), default=0)), -1, np.int64)
-    for i, r in enumerate(seen):
-        earlier[i, : len(r)] = r
+    leaves = rows["earlier"].combine_chunks()
+    places = pc.list_value_length(leaves).to_numpy()
+    earlier = np.full((len(rows), places.max(initial=0)), -1, np.int64)
+    earlier[np.arange(earlier.shape[1]) < places[:, None]] = leaves.flatten().to_numpy()
     left, right = np.flatnonzero(block == one), np.flatnonzero(block == two)
     counts, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    heads, tails = vectors[left], vectors[right].T
     for at in range(0, len(left), 128):
-        own = left[at : at + 128]
-        a, b = np.nonzero(vectors[own] @ vectors[right].T >= least)
-        a, b = own[a], right[b]
+        after = at if one == two else 0  # within a block, each pair is compared once
+        a, b = np.nonzero(heads[at : at + 128] @ tails[:, after:] >= least)
+        a, b = left[at + a], right[after + b]
         if one == two:
             a, b = a[a < b], b[a < b]
-        first = np.ones(len(a), bool)
-        for r in range(earlier.shape[1]):
-            met = earlier[a, r, None]
-            first &= ~((met == earlier[b]) & (met > 0)).any(axis=1)
-        a, b = a[first], b[first]
-        np.add.at(counts, a, size[b])
-        np.add.at(counts, b, size[a])
-        joined = np.unique(np.stack([roots[a], roots[b]], axis=1), axis=0)
-        if len(joined):
-            roots = np.array(smallest_of(len(rows), joined.tolist()))[roots]
+        for leaf in earlier.T:
+            if len(a):
+                first = ~((leaf[a, None] == earlier[b]) & (leaf[a, None] > 0)).any(axis=1)
+                a, b = a[first], b[first]
+        if len(a):
+            np.add.at(counts, a, size[b])
+            np.add.at(counts, b, size[a])
+            pairs = np.unique(roots[a] * len(rows) + roots[b])
+            ends, pairs = np.unique(np.divmod(pairs, len(rows)), return_inverse=True)
+            smallest = np.arange(len(rows))
+            smallest[ends] = ends[smallest_of(len(ends), pairs.reshape(2, -1).T.tolist())]
+            roots = smallest[roots]
     linked = counts > 0
-    return pd.DataFrame({"item": item[linked], "links": counts[linked], "other": item[roots[linked]]})
+    return pa.table({"item": item[linked], "links": counts[linked], "other": item[roots[linked]]})
 
 
 def near_vectors(
@@ -142,34 +148,33 @@ def near_vectors(
     depth = min(depth, int(np.log2(sample_rows / 16)))
     total = widths["count"] if widths else 0
     part = min(1.0, sample_rows / max(total, 1))
-    sample = copies.select("vector").sample(part, seed=1).toPandas()["vector"].tolist() if depth else []
+    sample = copies.select("vector").sample(part, seed=1).toArrow()["vector"].combine_chunks() if depth else []
     fitted, good = unit_vectors(sample, width)
     forest = Forest(fitted[good], depth, trees)
 
-    def routed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            units, good = unit_vectors(frame["vector"].tolist(), width)
-            frame, units = frame[good], units[good]
-            row, code = forest.leaves(units)
-            routes = np.split(code, np.flatnonzero(np.diff(row)) + 1) if len(row) else []
-            yield pd.DataFrame({"item": frame["item"], "size": frame["size"], "label": frame["label"], "vector": list(units), "routes": routes})
-
-    kind = copies.schema["label"].dataType.simpleString()
-    routes = copies.select("item", "size", "label", "vector").mapInPandas(
-        routed, f"item long, size long, label {kind}, vector array<double>, routes array<long>"
-    )
+    def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units, good = unit_vectors(batch["vector"], width)
+            row, code = forest.leaves(units[good])
+            starts = np.searchsorted(row, np.arange(good.sum() + 1))
+            routes = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(code, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*batch.filter(pa.array(good)).columns, routes], [*batch.schema.names, "routes"])
+
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in copies.select("item", "size", "label", "vector").schema)
+    routes = copies.select("item", "size", "label", "vector").mapInArrow(routed, f"{kinds}, routes array<long>")
     routes = staged(routes, "vectors")
-    placed = routes.withColumn("code", F.explode("routes"))
+    placed = routes.select("item", "size", "label", "vector", "routes", F.posexplode("routes").alias("place", "code"))
+    placed = placed.withColumn("earlier", F.slice("routes", 1, F.col("place"))).drop("routes", "place")
     blocks = placed.groupBy("label", "code").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")).where("blocks > 1")
     placed = placed.join(blocks, ["label", "code"], "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     placed = placed.withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int"))
     cells = placed.withColumn("beside", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = cells.select("*", F.least("block", "beside").alias("one"), F.greatest("block", "beside").alias("two"))
+    cells = cells.select("*", F.least("block", "beside").alias("one"), F.greatest("block", "beside").alias("two")).drop("blocks", "beside")
 
-    def compared(group: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        return cell_links(int(group[1]), int(group[2]), int(group[3]), frame, least)
+    def compared(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        return cell_links(group[2].as_py(), group[3].as_py(), rows, width, least)
 
-    links = cells.groupBy("label", "code", "one", "two").applyInPandas(compared, "item long, links long, other long")
+    links = cells.groupBy("label", "code", "one", "two").applyInArrow(compared, "item long, links long, other long")
     links = staged(links, "vectors")
     counts = links.groupBy("item").agg(F.sum("links").alias("links"))
     joined = components(links.where("item <> other").select("item", "other"), "item", "other")
