op9_embedding_near_dedup: carry vectors through fewer joins

Symptom: After vectors were compared, handing the results back to the rows took about a third of the JVM time.
Evidence: Whole vectors went through the joins on groups, and the last join sorted rows by label and vector, working out each vector anew at every comparison.
Fix: Groups are joined by number alone, and the vector comes back once at the end. That join sorts by a hash of the vector first.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 345 -> 296 s, shuffle 0.71 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.17 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 105 -> 72 MB; at 6 GB of input CPU 2203 -> 805 s, shuffle 10.43 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 1.72 GB, longest task 118 -> 19 s, peak JVM execution memory of a task 138 -> 143 MB; with hot keys, at 0.6 GB of input CPU 2888 -> 445 s, shuffle 0.67 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.15 GB, longest task 448 -> 19 s, peak JVM execution memory of a task 172 -> 71 MB.

@@ -160,9 +160,8 @@ def near_vectors(
             routes = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(code, pa.int64()))
             yield pa.RecordBatch.from_arrays([*batch.filter(pa.array(good)).columns, routes], [*batch.schema.names, "routes"])
 
-    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in copies.select("item", "size", "label", "vector").schema)
-    routes = copies.select("item", "size", "label", "vector").mapInArrow(routed, f"{kinds}, routes array<long>")
-    routes = staged(routes, "vectors")
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in copies.schema)
+    routes = staged(copies.mapInArrow(routed, f"{kinds}, routes array<long>"), "vectors")
     placed = routes.select("item", "size", "label", "vector", "routes", F.posexplode("routes").alias("place", "code"))
     placed = placed.withColumn("earlier", F.slice("routes", 1, F.col("place"))).drop("routes", "place")
     blocks = placed.groupBy("label", "code").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks")).where("blocks > 1")
@@ -179,16 +178,18 @@ def near_vectors(
     counts = links.groupBy("item").agg(F.sum("links").alias("links"))
     joined = components(links.where("item <> other").select("item", "other"), "item", "other")
     known = (
-        routes.select("item", "size")
-        .join(copies.select("item", "label", "vector", "first"), "item")
+        routes.select("item", "size", "first")
         .join(counts, "item", "left")
         .join(joined, F.col("item") == F.col("node"), "left")
-        .select("label", "vector", "first", F.expr("coalesce(links, 0) + size - 1").alias("links"), F.coalesce("component", "item").alias("component"))
+        .select("item", "first", F.expr("coalesce(links, 0) + size - 1").alias("links"), F.coalesce("component", "item").alias("component"))
     )
     known = staged(known, "vectors")
     smallest = known.groupBy("component").agg(F.min("first").alias("smallest"), F.count("*").alias("members"))
-    known = join_facts(known, smallest, ["component"], "members").select("label", "vector", "links", "smallest", F.lit(True).alias("known"))
-    out = rows.join(known, ["label", "vector"], "left")
+    known = join_facts(known, smallest, ["component"], "members").select("item", "links", "smallest", F.lit(True).alias("known"))
+    known = routes.select("item", "label", "vector").join(known, "item").drop("item")
+    # The hash comes first, so that sorting for the join seldom compares whole vectors.
+    digest = F.xxhash64("vector")
+    out = rows.withColumn("digest", digest).join(known.withColumn("digest", digest), ["digest", "label", "vector"], "left")
     component = F.when(F.col("known"), F.col("smallest")).otherwise(F.col("key"))
     return out.select(
         F.col("key").alias(key), F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.col("key").eqNullSafe(component).alias("kept")

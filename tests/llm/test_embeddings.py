@@ -5,6 +5,9 @@ All vectors are made up for the tests.
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -47,3 +50,18 @@ def test_vectors_may_hold_any_numbers(spark, kind):
     found = embeddings.near_vectors(table.withColumn("embedding", table.embedding.cast(f"array<{kind}>"))).collect()
     alone = {(i, 0, i, True) for i in (3, 4, 5, 6, 7, 8)}
     assert {tuple(r) for r in found} == alone | {(1, 2, 1, True), (2, 2, 1, False), (None, 2, 1, False)} and len(found) == 9
+
+
+def test_rows_find_their_vector_by_its_hash_first(spark):
+    rows = [(1, [0.0, 1.0], 1), (2, [-0.0, 1.0], 1), (3, [1.0, 0.0], 1), (4, [1.0, -0.0], 2), (5, [float("nan"), 1.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = embeddings.near_vectors(table)
+        assert {tuple(r) for r in found.collect()} == {(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True), (5, 0, 5, True)}
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            found.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Sort [digest#" in plan.getvalue()
